@@ -45,6 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # Single-machine session without the setting: a local folder is shared by
+        # construction. Set it once so every later call agrees.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="enrichflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder for "
