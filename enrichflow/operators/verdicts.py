@@ -25,7 +25,7 @@ def decode_verdicts(envelope: DataFrame) -> DataFrame:
     log segment number) are kept."""
     extra = [c for c in envelope.columns
              if c not in ("key", "value", "partition", "offset", "timestamp")]
-    decoded = wire.decode_verdict(distinct_records(envelope))
+    decoded = wire.decode_verdict(distinct_records(envelope, extra))
     return decoded.select("partition", "offset", "key", "kind", "domain", "suspect", "stamp",
                           F.col("timestamp").alias("record_time"), *extra)
 

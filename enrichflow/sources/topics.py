@@ -28,23 +28,24 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
 def read_topic_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic kept as Parquet files, as a stream: each new file is new input.
 
-    ``path`` is a folder of files; a single file is watched through its folder.
+    ``path`` is a folder of files or a glob; a single file is watched through its
+    folder.
     """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_directory(spark, path):
+    if _is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
@@ -86,10 +87,12 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return _kafka_envelope(reader.load())
 
 
-def distinct_records(envelope: DataFrame) -> DataFrame:
+def distinct_records(envelope: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per (partition, offset): redelivered copies are the same record.
 
     Copies are whole-row equal, so keeping any one of them is exact. The aggregate
     runs map-side first, so only one copy per map task crosses the shuffle.
+    ``extra_keys`` name further identity columns, such as the segment of a log made
+    of several folders, each with its own offsets.
     """
-    return envelope.dropDuplicates(["partition", "offset"])
+    return envelope.dropDuplicates((extra_keys or []) + ["partition", "offset"])
