@@ -21,6 +21,7 @@ from enrichflow.operators import verdicts as vds
 from enrichflow.plans import enrich_job, maintenance, reports
 from enrichflow.schemas import ACTIVITY_COLUMNS, ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_RETRY
 from enrichflow.session import ensure_utc
+from enrichflow.sources import sinks
 from enrichflow.sources.topics import read_table, read_topic, table_path
 
 
@@ -45,8 +46,13 @@ def request_templates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingested activity records (all of them, quarantined ones with a reason)."""
-    return acts.activity_records(activity_envelope(spark, tables))
+    """Ingested activity records (all of them, quarantined ones with a reason).
+
+    The decode stage is written once to the shared folder, so the JSON is parsed
+    once however many branches read the records.
+    """
+    stage = acts.decode_stage(activity_envelope(spark, tables))
+    return acts.apply_partition_time(sinks.materialize(spark, stage, "activity-stage"))
 
 
 def decoded_verdicts(spark: SparkSession, tables: str) -> DataFrame:

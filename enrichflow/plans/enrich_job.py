@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.functions import timefmt, wire
-from enrichflow.functions.domains import has_usable_domain, is_blank_domain
+from enrichflow.functions.domains import has_usable_domain
 from enrichflow.operators import activities as acts
 from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
@@ -93,42 +93,41 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
     Adds: route, out_key, hit (null unless usable), suspect and lookup_complete
     (null unless enriched).
     """
-    table = (live.select(F.col("key").alias("domain"), F.lit(True).alias("_hit"),
+    table = (live.select(F.col("key").alias("_jk"), F.lit(True).alias("_hit"),
                          F.col("suspect").alias("_vs"), F.lit(None).cast("string").alias("_oc"))
-             .unionByName(lookups.select("domain", F.lit(False).alias("_hit"),
+             .unionByName(lookups.select(F.col("domain").alias("_jk"),
+                                         F.lit(False).alias("_hit"),
                                          F.col("suspect").alias("_vs"),
                                          F.col("outcome").alias("_oc"))))
-    quarantined = records.where(F.col("reason").isNotNull())
-    dead = records.where(F.col("reason").isNull() & is_blank_domain(F.col("domain")))
-    joined = usable(records).join(table, "domain", "left")
+    if options.on_miss not in (ON_MISS_RESOLVED, ON_MISS_PLACEHOLDER):
+        raise ValueError("on_miss must be 'resolved' or 'placeholder'")
+    # One pass: every record joins the per-domain table once. Records that never
+    # reach the cache get a null key, which matches nothing.
+    reaches = F.col("reason").isNull() & has_usable_domain(F.col("domain"))
+    keyed = records.withColumn("_use", reaches) \
+        .withColumn("_jk", F.when(F.col("_use"), F.col("domain")))
+    joined = keyed.join(table, "_jk", "left")
 
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     ok = F.col("_oc") == F.lit(svc.OUTCOME_OK)
-    enriched = hit | ok
     resolved = options.on_miss == ON_MISS_RESOLVED
-    if options.on_miss not in (ON_MISS_RESOLVED, ON_MISS_PLACEHOLDER):
-        raise ValueError("on_miss must be 'resolved' or 'placeholder'")
     miss_suspect = F.col("_vs") if resolved else F.lit(False)
     miss_complete = F.lit(True) if resolved else F.lit(False)
-    valid_routed = joined.withColumns({
-        "route": F.when(enriched, F.lit(ROUTE_ENRICHED)).otherwise(F.lit(ROUTE_RETRY)),
-        "out_key": F.col("activity_id"),
-        "hit": hit,
-        "suspect": F.when(hit, F.coalesce(F.col("_vs"), F.lit(False)))
-                    .when(ok, F.coalesce(miss_suspect, F.lit(False))),
-        "lookup_complete": F.when(hit, F.lit(True)).when(ok, miss_complete),
-    }).drop("_hit", "_vs", "_oc")
-
-    def flags(df: DataFrame, route: str, out_key) -> DataFrame:
-        return df.withColumns({
-            "route": F.lit(route), "out_key": out_key,
-            "hit": F.lit(None).cast("boolean"),
-            "suspect": F.lit(None).cast("boolean"),
-            "lookup_complete": F.lit(None).cast("boolean")})
-
-    return (flags(quarantined, ROUTE_QUARANTINE, F.lit(None).cast("string"))
-            .unionByName(flags(dead, ROUTE_DLQ, F.col("key")))
-            .unionByName(valid_routed))
+    route = (F.when(F.col("reason").isNotNull(), F.lit(ROUTE_QUARANTINE))
+             .when(~F.col("_use"), F.lit(ROUTE_DLQ))
+             .when(hit | ok, F.lit(ROUTE_ENRICHED))
+             .otherwise(F.lit(ROUTE_RETRY)))
+    routed = joined.withColumn("route", route)
+    r = F.col("route")
+    enriched = r == F.lit(ROUTE_ENRICHED)
+    return routed.withColumns({
+        "out_key": F.when(r == F.lit(ROUTE_DLQ), F.col("key"))
+                    .when(r != F.lit(ROUTE_QUARANTINE), F.col("activity_id")),
+        "hit": F.when(F.col("_use"), hit),
+        "suspect": F.when(enriched & hit, F.coalesce(F.col("_vs"), F.lit(False)))
+                    .when(enriched, F.coalesce(miss_suspect, F.lit(False))),
+        "lookup_complete": F.when(enriched & hit, F.lit(True)).when(enriched, miss_complete),
+    }).drop("_jk", "_use", "_hit", "_vs", "_oc")
 
 
 ROUTED_COLUMNS = ["partition", "offset", "route", "out_key", "activity_id", "domain",

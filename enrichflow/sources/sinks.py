@@ -45,3 +45,15 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
        .option("kafka.bootstrap.servers", bootstrap_servers)
        .option("topic", topic)
        .save())
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage: every later use reads the written columns instead of
+    recomputing the plan (and survives the loss of executors that computed it).
+    """
+    from enrichflow.session import new_work_dir
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
