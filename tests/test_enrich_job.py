@@ -110,3 +110,18 @@ def test_http_service_with_injected_transport(spark):
            svc.resolve_and_classify(domains, service).collect()}
     assert got == {"clean.example": ("OK", False), "busy.example": ("OK", True),
                    "bad.example": ("KO", None)}
+
+
+def test_ingest_stream_over_split_input_equals_batch(spark, odd, workdir):
+    src = os.path.join(workdir, "topic")
+    env = read_topic(spark, os.path.join(odd, "activity_log.parquet"))
+    top = env.agg(F.max("offset")).first()[0]
+    for i, lo in enumerate(range(0, top + 1, 700)):
+        env.where((F.col("offset") >= lo) & (F.col("offset") < lo + 700)).coalesce(1) \
+            .write.parquet(os.path.join(src, f"f{i:04d}"))
+    got = jobs.ingest_stream(spark, src + "/*/*.parquet", os.path.join(workdir, "out"))
+    want = catalog.ingest_activities(spark, odd)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    quarantine = spark.read.parquet(os.path.join(workdir, "out", "quarantine"))
+    assert quarantine.count() == catalog.records(spark, odd).where("reason is not null").count()
