@@ -31,8 +31,11 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 def unknown_field_counts(decoded_with_value: DataFrame) -> DataFrame:
     """Top-level JSON fields outside the wire schema, and how many records carry
     each. Names are case-sensitive, so ``domain`` is unknown."""
-    keys = F.map_keys(F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()),
-                                  JSON_OPTIONS))
+    # Standard JSON lists its keys directly (duplicates allowed); only records with
+    # lenient syntax such as unquoted names go through the map parse.
+    lenient = F.map_keys(F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()),
+                                     JSON_OPTIONS))
+    keys = F.coalesce(F.json_object_keys(F.col("value")), lenient)
     names = decoded_with_value.where(~F.col("corrupt")).select(
         F.explode(F.array_distinct(keys)).alias("field"))
     return (names.where(~F.col("field").isin(*ACTIVITY_WIRE_NAMES))

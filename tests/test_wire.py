@@ -133,3 +133,13 @@ def test_encode_decode_round_trip_on_table(spark, odd):
                                                                           *cols)
     right = again.select("partition", "offset", *cols)
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_unknown_fields_with_lenient_and_repeated_names(spark):
+    from enrichflow.plans import reports
+    # Made-up records: a repeated exact name, unquoted names, a lower-case wire name.
+    df = spark.createDataFrame([('{"ACTIVITYID":"a","X":1,"X":2}',), ('{ACTIVITYID:"b",Y:1}',),
+                                ('{"ACTIVITYID":"c","domain":"a.it"}',), ('{"oops"',)],
+                               "value string")
+    got = dict(map(tuple, reports.unknown_field_counts(wire.decode_activity(df)).collect()))
+    assert got == {"X": 1, "Y": 1, "domain": 1}
