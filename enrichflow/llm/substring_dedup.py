@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,12 +106,12 @@ def _without(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     words, starts = find_words(batch.column("text")), batch.column("starts")
     n = len(words.starts)
     change = np.zeros(n + 1, np.int64)
-    at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], pa.compute.fill_null(pa.compute.list_value_length(starts), 0).to_numpy(zero_copy_only=False))
+    at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], pc.fill_null(pc.list_value_length(starts), 0).to_numpy(zero_copy_only=False))
     np.add.at(change, at, 1)
     np.add.at(change, at + size, -1)
     gone = np.cumsum(change[:n]) > 0
     removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
     borders = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     # Each word owns the bytes up to the next word of its text.
     next_start = np.append(words.starts[1:], len(words.data))
