@@ -30,8 +30,8 @@ from enrichflow.llm.components import connected_components
 from enrichflow.llm.words import Hasher, find_words, slices, window_starts
 from enrichflow.sources.sinks import materialize
 
-#: Sets larger than this are always scanned by list: their pairs alone would be thousands.
-LARGEST_LIGHT = 256
+#: Sets larger than this are always scanned by list: a set has 45 pairs at most.
+LARGEST_LIGHT = 40
 #: Sets compared with each other in one task at most, on average half as many.
 BLOCK = 512
 #: One in so many shingles is looked up in the sketch; a fifth of a set is enough to rule it out.
