@@ -79,16 +79,20 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, often = Hasher(3, fold_case=True), frequency.value
         for batch in batches:
-            rows = [_signature(s, repeats.value, bits, often, percent)
-                    for s in shingle_sets(batch.column("text"), hasher, size)]
-            n, fp1, fp2, first, keys, load = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array(n, pa.int64()), pa.array(fp1, pa.int64()), pa.array(fp2, pa.int64()),
-                pa.array(first, pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array(load, pa.float64()),
-            ], names=["id", "n", "fp1", "fp2", "first", "keys", "load"])
-
+            for i, j in slices(batch.column("text")):
+                part = batch.slice(i, j - i)
+                rows = [(*_signature(s, repeats.value, bits, often, percent), s)
+                        for s in shingle_sets(part.column("text"), hasher, size)]
+                n, fp1, fp2, first, keys, load, sets = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("id"), pa.array(n, pa.int64()), pa.array(fp1, pa.int64()), pa.array(fp2, pa.int64()),
+                    pa.array(first, pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array(load, pa.float64()),
+                    pa.array([s.tobytes() if len(k) else None for k, s in zip(keys, sets, strict=True)], pa.binary()),
+                ], names=["id", "n", "fp1", "fp2", "first", "keys", "load", "shingles"])
+
+    # Only the few sets that may link at all keep their shingles for the comparison.
     signed = materialize(spark, docs.mapInArrow(
-        sign, "id long, n long, fp1 long, fp2 long, first int, keys array<long>, load double"), "signatures")
+        sign, "id long, n long, fp1 long, fp2 long, first int, keys array<long>, load double, shingles binary"), "signatures")
     copies = (signed.where("n > 0").groupBy("fp1", "fp2").agg(F.min("id").alias("same"), F.max("id").alias("last"))
               .where("same < last").drop("last"))
     same = materialize(spark, signed.select("id", "n", "fp1", "fp2").join(copies, ["fp1", "fp2"], "left")
@@ -97,7 +101,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     distinct = signed.where(F.size("keys") > 0).join(copied, "id", "left_anti")
     members = materialize(spark, _groups(distinct, percent), "groups")
 
-    links = _compare(docs, members, size, percent)
+    links = _compare(signed.select("id", "shingles"), members, percent)
     reached = connected_components(links)
     return (same.join(reached, same["same"] == reached["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -159,21 +163,9 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return filed.join(leaders, "key").select("leader", "id").distinct()
 
 
-def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _compare(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the same documents as all links within the groups do."""
-    spark = docs.sparkSession
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(3, fold_case=True)
-        for batch in batches:
-            for i, j in slices(batch.column("text")):
-                part = batch.slice(i, j - i)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), hasher, size)])],
-                    names=["id", "shingles"])
-
-    sets = materialize(spark, docs.join(members.select("id").distinct(), "id", "left_semi")
-                       .mapInArrow(shingle, "id long, shingles binary"), "shingles")
+    spark = sets.sparkSession
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("blocks"))
     dealt = (members.join(blocks, "leader")
              .withColumn("block", F.expr("pmod(xxhash64(id, leader), blocks)")))
