@@ -4,7 +4,7 @@ A window is ``size`` successive words of one document. A window repeats if the s
 also start in a document with a smaller id; every word that a repeating window covers is
 removed. Windows are judged on the given texts, not on what is left of them.
 
-1. Each window is named by an anchor, the smallest hash among its five-word runs, so equal
+1. Each window is named by an anchor, the smallest hash among its eight-word runs, so equal
    windows have equal anchors. A count-min sketch, merged from all partitions, counts the
    anchors: it may overestimate, so it loses no repeating window.
 2. Only windows whose anchor is estimated to repeat are grouped, by a 96-bit hash of their
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from enrichflow.llm import sketch
 from enrichflow.llm.words import Hasher, find_words, slices, window_starts
 
-RUN = 5
+#: Words in a run: long enough that few repeat by chance, short enough that windows share anchors.
+RUN = 8
 #: Bytes of text for one anchor, roughly; only the sketch's size follows from it.
-BYTES_PER_ANCHOR = 28
+BYTES_PER_ANCHOR = 21
 
 
 def _anchors(hasher: Hasher, hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -85,8 +86,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 ], names=["h1", "h2", "id", "start"])
 
     windows = docs.mapInArrow(candidates, "h1 long, h2 int, id long, start int")
-    first = (windows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-             .where("first_id < last_id").drop("last_id"))
+    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"))
     repeated = (windows.join(first, ["h1", "h2"]).where("id > first_id")
                 .groupBy("id").agg(F.collect_list("start").alias("starts")))
 
