@@ -9,6 +9,9 @@ removed. Windows are judged on the given texts, not on what is left of them.
    anchors: it may overestimate, so it loses no repeating window.
 2. Only windows whose anchor is estimated to repeat are grouped, by a 96-bit hash of their
    words, to find the first document of each.
+3. Each document gets back the windows of which it is the first, and drops its other windows
+   that were grouped. So a passage that a third of all documents share gives one row per
+   partition, not one per document.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.llm import sketch
-from enrichflow.llm.words import Hasher, find_words, slices, window_starts
+from enrichflow.llm.words import Hasher, Words, find_words, slices, window_starts
 
 #: Words in a run: long enough that few repeat by chance, short enough that windows share anchors.
 RUN = 8
@@ -66,49 +69,53 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     repeats = spark.sparkContext.broadcast(sketch.count_repeats(docs.select("text"), anchors_of, bits))
 
+    def estimated(words: Words, hashes: np.ndarray, hasher: Hasher) -> np.ndarray:
+        starts = window_starts(words, size)
+        return starts[sketch.may_repeat(repeats.value, _anchors(hasher, hashes, starts, size), bits)] if len(starts) else starts
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, other = Hasher(1), Hasher(2)
         for batch in batches:
             ids, texts = batch.column("id").to_numpy(), batch.column("text")
             for i, j in slices(texts):
                 words = find_words(texts.slice(i, j - i))
-                starts = window_starts(words, size)
-                if not len(starts):
-                    continue
                 hashes = hasher.words(words)
-                starts = starts[sketch.may_repeat(repeats.value, _anchors(hasher, hashes, starts, size), bits)]
-                doc = np.searchsorted(words.first, starts, "right") - 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hasher.windows(hashes, size)[starts].view(np.int64)),
-                    pa.array(other.windows(other.words(words), size)[starts].astype(np.uint32).view(np.int32)),
-                    pa.array(ids[i:j][doc]),
-                    pa.array((starts - words.first[doc]).astype(np.int32)),
-                ], names=["h1", "h2", "id", "start"])
-
-    windows = docs.mapInArrow(candidates, "h1 long, h2 int, id long, start int")
-    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"))
-    repeated = (windows.join(first, ["h1", "h2"]).where("id > first_id")
-                .groupBy("id").agg(F.collect_list("start").alias("starts")))
+                starts = estimated(words, hashes, hasher)
+                if len(starts):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(hasher.windows(hashes, size)[starts].view(np.int64)),
+                        pa.array(other.windows(other.words(words), size)[starts].astype(np.uint32).view(np.int32)),
+                        pa.array(ids[i:j][np.searchsorted(words.first, starts, "right") - 1]),
+                    ], names=["h1", "h2", "id"])
+
+    first = (docs.mapInArrow(candidates, "h1 long, h2 int, id long").groupBy("h1", "h2").agg(F.min("id").alias("id"))
+             .groupBy("id").agg(F.collect_list("h1").alias("first")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(1)
         for batch in batches:
-            texts = batch.column("text")
-            for i, j in slices(texts):
-                yield _without(batch.slice(i, j - i), size)
-
-    return (docs.join(repeated, "id", "left")
+            for i, j in slices(batch.column("text")):
+                part = batch.slice(i, j - i)
+                words = find_words(part.column("text"))
+                hashes = hasher.words(words)
+                starts = estimated(words, hashes, hasher)
+                windows = hasher.windows(hashes, size)[starts].view(np.int64) if len(starts) else starts
+                edges, own = np.searchsorted(starts, words.first), part.column("first")
+                later = np.ones(len(starts), bool)
+                for k in np.flatnonzero(np.diff(edges)):
+                    if own[k].is_valid:
+                        later[edges[k]:edges[k + 1]] = ~np.isin(windows[edges[k]:edges[k + 1]], own[k].values.to_numpy())
+                yield _without(part, words, starts[later], size)
+
+    return (docs.join(first, "id", "left")
             .mapInArrow(cut, "id long, n_words long, n_removed long, text string")
             .withColumnRenamed("id", id_col))
 
 
-def _without(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Cut the words that the windows at ``starts`` cover from each text."""
-    words, starts = find_words(batch.column("text")), batch.column("starts")
+def _without(batch: pa.RecordBatch, words: Words, starts: np.ndarray, size: int) -> pa.RecordBatch:
+    """Cut the words that the windows at ``starts`` cover from the texts."""
     n = len(words.starts)
-    change = np.zeros(n + 1, np.int64)
-    at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], pc.fill_null(pc.list_value_length(starts), 0).to_numpy(zero_copy_only=False))
-    np.add.at(change, at, 1)
-    np.add.at(change, at + size, -1)
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + size, minlength=n + 1)
     gone = np.cumsum(change[:n]) > 0
     removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
