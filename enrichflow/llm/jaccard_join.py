@@ -97,7 +97,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .where("same < last").drop("last"))
     same = materialize(spark, signed.select("id", "n", "fp1", "fp2").join(copies, ["fp1", "fp2"], "left")
                        .select("id", "n", F.coalesce("same", "id").alias("same")), "classes")
-    copied = same.where("same < id").select("id")
+    copied = materialize(spark, same.where("same < id").select("id"), "copies")  # so that Spark sees how few they are
     distinct = signed.where(F.size("keys") > 0).join(copied, "id", "left_anti")
     members = materialize(spark, _groups(distinct, percent), "groups")
 
