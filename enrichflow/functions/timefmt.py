@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # time to the second, an optional fraction of 1 to 9 digits, then Z or +hh:mm/-hh:mm.
 # Matched after upper-casing, so t and z are accepted too.
 ISO_INSTANT_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                       r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+                       r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 # How verdict stamps are written: UTC, milliseconds, trailing Z.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"

@@ -57,6 +57,21 @@ def is_json_null_or_empty(value: Column) -> Column:
     return value.isNull() | (value == F.lit("")) | value.rlike(r"^\s*null\s*$")
 
 
+# A number as text; a plain cast would also take forms such as 1.5d and NaN.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def has_trailing_text(value: Column) -> Column:
+    """Whether anything but white space follows the JSON object in ``value``.
+
+    The parser stops at the object's end. Only where a closing brace is followed by more
+    than the next field is the text parsed again, inside an array that must hold one item.
+    """
+    doubtful = (value.rlike(r"\}\s*[^\s,]") | value.rlike(r"\}\s*,\s*[^\s\"]") | ~value.rlike(r"\}\s*\z"))
+    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_:string>>", JSON_OPTIONS)
+    return F.when(doubtful, F.coalesce(F.size(items) != 1, F.lit(True))).otherwise(F.lit(False))
+
+
 def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the typed activity columns, ``no_value`` and ``corrupt`` to ``df``.
 
@@ -81,12 +96,13 @@ def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
 
     coords = {name: F.col(f"_j.LOCATION.{w}").try_cast("double")
               for w, name in LOCATION_NUMBER_FIELDS}
-    bad_number = _any([F.col(f"_j.LOCATION.{w}").isNotNull() & coords[name].isNull()
+    bad_number = _any([F.col(f"_j.LOCATION.{w}").isNotNull()
+                       & (coords[name].isNull() | ~F.col(f"_j.LOCATION.{w}").rlike(NUMBER_PATTERN))
                        for w, name in LOCATION_NUMBER_FIELDS])
 
     no_value = is_json_null_or_empty(v)
     corrupt = (no_value | F.col("_j").isNull() | F.col(f"_j.{CORRUPT_FIELD}").isNotNull()
-               | nested_text | bad_number)
+               | nested_text | bad_number | has_trailing_text(v))
     parsed = parsed.withColumn("no_value", no_value).withColumn("corrupt", corrupt)
 
     ok = ~F.col("corrupt")
@@ -178,17 +194,18 @@ def decode_verdict(df: DataFrame, value: str = "value") -> DataFrame:
     ``stamp`` (the JSON ``timestamp`` text) to a verdict changelog.
 
     A null, empty or JSON-null value deletes. ``suspect`` is true for JSON true or
-    the text true in any case, else false. Text fields holding an object or array,
+    the text true in any case, else false. Text fields holding anything but text,
     or a ``suspect`` that is neither boolean nor text, make the record corrupt.
     """
     v = F.col(value)
     out = df.withColumn("_v", F.from_json(v, VERDICT_KIND_SCHEMA, JSON_OPTIONS))
     dk, sk, tk = (_variant_kind(F.col(f"_v.{f}")) for f in ("domain", "suspect", "timestamp"))
-    nested = (dk.isin("OBJECT", "ARRAY") | tk.isin("OBJECT", "ARRAY")
+    nested = (~F.coalesce(dk.isin("STRING", "VOID", ""), F.lit(True))
+              | ~F.coalesce(tk.isin("STRING", "VOID", ""), F.lit(True))
               | ~F.coalesce(sk.isin("BOOLEAN", "STRING", "VOID", ""), F.lit(True)))
     delete = is_json_null_or_empty(v)
     corrupt = (~delete) & (F.col("_v").isNull() | F.col(f"_v.{CORRUPT_FIELD}").isNotNull()
-                           | F.coalesce(nested, F.lit(False)))
+                           | F.coalesce(nested, F.lit(False)) | has_trailing_text(v))
     kind = (F.when(delete, F.lit(KIND_DELETE))
             .when(corrupt, F.lit(KIND_CORRUPT))
             .otherwise(F.lit(KIND_VERDICT)))

@@ -9,7 +9,7 @@ four partitions) into one task. Instead offsets are cut into fixed blocks:
   by the block size;
 * the maximum of all earlier blocks comes from a small per-block aggregate and a
   window over the blocks of each partition (one row per block);
-* for streams, the maximum carried from earlier micro-batches joins in per partition.
+* for streams, the maxima of blocks from earlier micro-batches join in.
 
 De-duplication and the block window share one exchange: the rows are hash-partitioned
 by (partition, block), which also clusters every (partition, offset).
@@ -86,21 +86,24 @@ def apply_partition_time(staged: DataFrame, carried: DataFrame | None = None) ->
     ``has_time`` and ``reason``.
 
     The maximum of earlier blocks comes from a per-block aggregate (one row per
-    block) and a window over each partition's blocks; ``carried`` holds
-    (partition, max_event_time) from earlier micro-batches. When ``staged`` is a
+    block) and a window over each partition's blocks; ``carried`` is the
+    :func:`partition_time_state` of earlier micro-batches. When ``staged`` is a
     written table the aggregate reads three columns only.
     """
-    block_max = staged.groupBy("partition", "_blk").agg(F.max(_valid_time()).alias("_blk_max"))
+    blocks = staged.groupBy("partition", "_blk").agg(F.max(_valid_time()).alias("_blk_max"))
+    if carried is not None:
+        blocks = (blocks.unionByName(carried.select("partition", "_blk", F.col("max_event_time").alias("_blk_max")))
+                  .groupBy("partition", "_blk").agg(F.max("_blk_max").alias("_blk_max")))
     earlier = Window.partitionBy("partition").orderBy("_blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.withColumn("_prior_max", F.max("_blk_max").over(earlier))
-    if carried is not None:
-        prior = prior.join(
-            carried.select("partition", F.col("max_event_time").alias("_carry")),
-            "partition", "left").withColumn("_prior_max", F.greatest("_prior_max", "_carry"))
-    prior = prior.select("partition", "_blk", "_prior_max")
-
+    prior = blocks.select("partition", "_blk", F.max("_blk_max").over(earlier).alias("_prior_max"))
     out = staged.join(prior, ["partition", "_blk"], "left")
+    if carried is not None:
+        # What earlier batches hold of the same block counts where all of it lies before the record.
+        same = carried.select("partition", "_blk", F.col("max_event_time").alias("_same"), F.col("max_offset").alias("_same_end"))
+        out = (out.join(same, ["partition", "_blk"], "left")
+               .withColumn("_prior_max", F.greatest("_prior_max", F.when(F.col("offset") > F.col("_same_end"), F.col("_same"))))
+               .drop("_same", "_same_end"))
     fallback = F.greatest(F.col("_prior_max"), F.col("_run_max"))
     event_time = (F.when(F.col("date_state") == F.lit(timefmt.DATE_VALID), F.col("event_time"))
                   .when(F.col("date_state") == F.lit(timefmt.DATE_MISSING), fallback))
@@ -133,13 +136,30 @@ def activity_records(envelope: DataFrame, block_size: int = DEFAULT_OFFSET_BLOCK
     return apply_partition_time(decode_stage(envelope, block_size, keep_raw), carried)
 
 
+def has_own_time() -> "F.Column":
+    """False for records whose time depends on others: usable ones without DATE."""
+    return F.coalesce(F.col("date_state") != F.lit(timefmt.DATE_MISSING), F.lit(True))
+
+
+def settle_undated(staged: DataFrame) -> DataFrame:
+    """Give the undated records of a whole decoded stage their partition time.
+
+    Only offsets and times take part in the running maximum, not the messages.
+    """
+    in_block = Window.partitionBy("partition", "_blk").orderBy("offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    narrow = (staged.select("partition", "offset", "_blk", "date_state", "event_time", "no_value", "corrupt")
+              .withColumn("_run_max", F.max(_valid_time()).over(in_block)))
+    times = apply_partition_time(narrow).where(~has_own_time()).select("partition", "offset", "event_time", "reason")
+    return (staged.where(~has_own_time()).drop("event_time", "_run_max", "_blk")
+            .join(times, ["partition", "offset"]))
+
+
 def partition_time_state(records: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-    """(partition, max_event_time, max_offset) to carry into the next micro-batch."""
-    valid = F.when(F.col("date_state") == F.lit(timefmt.DATE_VALID), F.col("event_time"))
-    cur = records.groupBy("partition").agg(F.max(valid).alias("max_event_time"),
-                                           F.max("offset").alias("max_offset"))
+    """(partition, _blk, max_event_time, max_offset) to carry into the next micro-batch."""
+    cur = (_with_block(records, DEFAULT_OFFSET_BLOCK).groupBy("partition", "_blk")
+           .agg(F.max(_valid_time()).alias("max_event_time"), F.max("offset").alias("max_offset")))
     if carried is None:
         return cur
-    both = cur.unionByName(carried.select("partition", "max_event_time", "max_offset"))
-    return both.groupBy("partition").agg(F.max("max_event_time").alias("max_event_time"),
-                                         F.max("max_offset").alias("max_offset"))
+    return (cur.unionByName(carried.select(*cur.columns)).groupBy("partition", "_blk")
+            .agg(F.max("max_event_time").alias("max_event_time"), F.max("max_offset").alias("max_offset")))

@@ -31,10 +31,6 @@ from enrichflow.functions.domains import json_string_content
 OUTCOME_OK = "OK"
 OUTCOME_KO = "KO"
 
-# Request templates are configuration: a handful of rows. More than this is a
-# mistake in the input, not something to broadcast.
-MAX_TEMPLATES = 1000
-
 PLACEHOLDER = "%DOMAIN%"
 
 
@@ -48,42 +44,26 @@ def fill_template(body: Column, domain: Column) -> Column:
     return F.replace(body, F.lit(PLACEHOLDER), json_string_content(domain))
 
 
-def _template_rows(templates: DataFrame, template_id: int | None) -> list:
-    t = templates.select("template_id", "body")
-    if template_id is not None:
-        t = t.where(F.col("template_id") == F.lit(template_id))
-    rows = t.limit(MAX_TEMPLATES + 1).collect()
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} request templates")
-    return rows
-
-
 def render_requests(domains: DataFrame, templates: DataFrame,
                     template_id: int | None = None) -> DataFrame:
     """One row per (template_id, domain): ``placeholders`` and the filled ``request``.
 
-    The templates (a small, size-checked configuration table) become literals, so
-    each domain row expands locally: no join, no shuffle.
+    Every domain meets every template, as the result asks for; templates are the small side.
     """
-    rows = _template_rows(templates, template_id)
-    if not rows:
-        return domains.select(F.lit(None).cast("long").alias("template_id"), "domain",
-                              F.lit(None).cast("int").alias("placeholders"),
-                              F.lit(None).cast("string").alias("request")).limit(0)
-    lits = F.array(*[F.struct(F.lit(r["template_id"]).cast("long").alias("template_id"),
-                              F.lit(r["body"]).alias("body")) for r in rows])
-    expanded = domains.select("domain", F.explode(lits).alias("t"))
-    return expanded.select(
-        "t.template_id", "domain",
-        placeholder_count(F.col("t.body")).alias("placeholders"),
-        fill_template(F.col("t.body"), F.col("domain")).alias("request"))
+    t = templates.select(F.col("template_id").cast("long"), F.col("body").alias("_body"))
+    if template_id is not None:
+        t = t.where(F.col("template_id") == F.lit(template_id))
+    return domains.select("domain").crossJoin(t).select(
+        "template_id", "domain", placeholder_count(F.col("_body")).alias("placeholders"),
+        fill_template(F.col("_body"), F.col("domain")).alias("request"))
 
 
 def with_request(domains: DataFrame, templates: DataFrame, template_id: int = 1) -> DataFrame:
-    """Add the ``request`` body of one template to each domain row."""
-    rows = _template_rows(templates, template_id)
-    body = F.lit(rows[0]["body"]) if rows else F.lit(None).cast("string")
-    return domains.withColumn("request", fill_template(body, F.col("domain")))
+    """Add the ``request`` body of one template to each domain row; it must exist."""
+    row = templates.where(F.col("template_id") == F.lit(template_id)).select("body").first()
+    if row is None:
+        raise ValueError(f"there is no request template {template_id}")
+    return domains.withColumn("request", fill_template(F.lit(row["body"]), F.col("domain")))
 
 
 class ReplyTableService:
@@ -117,7 +97,7 @@ def _urllib_post(url: str, body: str, timeout: float) -> tuple[int, str]:
     import urllib.request
     req = urllib.request.Request(url, data=body.encode("utf-8"), method="POST",
                                  headers={"Content-Type": "application/json",
-                                          "Accept-Encoding": "application/json"})
+                                          "Accept": "application/json"})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", "replace")

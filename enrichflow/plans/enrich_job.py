@@ -14,7 +14,7 @@ Plan of one batch (a backfill, or one micro-batch of a stream):
 5. Each record gets exactly one route: quarantine, dlq, enriched or retry.
 
 Only step 4 shuffles the activity rows by domain; quarantined and dead-letter rows
-skip the join entirely (no null-key skew). Every output is written to its own
+are spread over blank keys, so none gathers them. Every output is written to its own
 ``batch=<id>`` folder with overwrite, so rerunning a batch replaces its output.
 """
 
@@ -102,10 +102,11 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
     if options.on_miss not in (ON_MISS_RESOLVED, ON_MISS_PLACEHOLDER):
         raise ValueError("on_miss must be 'resolved' or 'placeholder'")
     # One pass: every record joins the per-domain table once. Records that never
-    # reach the cache get a null key, which matches nothing.
+    # reach the cache get one of 64 blank keys, which no usable domain equals.
     reaches = F.col("reason").isNull() & has_usable_domain(F.col("domain"))
     keyed = records.withColumn("_use", reaches) \
-        .withColumn("_jk", F.when(F.col("_use"), F.col("domain")))
+        .withColumn("_jk", F.when(F.col("_use"), F.col("domain"))
+                    .otherwise(F.repeat(F.lit(" "), F.pmod("offset", F.lit(64)).cast("int"))))
     joined = keyed.join(table, "_jk", "left")
 
     hit = F.coalesce(F.col("_hit"), F.lit(False))
@@ -180,16 +181,28 @@ def writeback_records(lookups: DataFrame, now: str) -> DataFrame:
 def read_verdict_log(spark: SparkSession, base_log: str, writeback_root: str | None,
                      before_batch: int | None) -> tuple[DataFrame, tuple[str, ...]]:
     """The base verdict log plus write-backs of earlier batches, and the columns
-    that order its records (segment, offset)."""
-    base = read_topic(spark, base_log).withColumn("segment", F.lit(0).cast("long"))
-    if writeback_root is None:
-        return base, ("segment", "offset")
-    wb = sinks.read_output(spark, writeback_root, "verdict_writeback", before_batch)
-    if wb is None:
-        return base, ("segment", "offset")
+    that order its records (segment, offset).
+
+    Each batch stores how far the log reached when it ran. Its write-backs rank after
+    those records and before all that the log received later, so the newest verdict wins.
+    """
+    order = ("segment", "offset")
+    base = read_topic(spark, base_log)
+    wb = reached = None
+    if writeback_root is not None:
+        wb = sinks.read_output(spark, writeback_root, "verdict_writeback", before_batch)
+        reached = sinks.read_output(spark, writeback_root, "_log_reached", before_batch)
+    if wb is None or reached is None:
+        return base.withColumn("segment", F.lit(0).cast("long")), order
+    known = reached.groupBy("partition").agg(F.collect_list(F.struct("max_offset", "batch")).alias("_known"))
+    first_batch = F.array_min(F.transform(F.filter("_known", lambda k: k["max_offset"] >= F.col("offset")),
+                                          lambda k: k["batch"].cast("long")))
+    last = F.lit((1 << 40) if before_batch is None else int(before_batch)).cast("long")
+    base = (base.join(known, "partition", "left")
+            .withColumn("segment", 2 * F.coalesce(first_batch, last)).drop("_known"))
     wb = wb.select("key", "value", "partition", "offset", "timestamp",
-                   (F.col("batch").cast("long") + F.lit(1)).alias("segment"))
-    return base.unionByName(wb), ("segment", "offset")
+                   (2 * F.col("batch").cast("long") + 1).alias("segment"))
+    return base.unionByName(wb), order
 
 
 def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, service,
@@ -216,6 +229,9 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     log, order = read_verdict_log(spark, verdict_log, out_root, batch_id)
     live = live_cache(vds.decode_verdicts(log), options, order)
 
+    reached = read_topic(spark, verdict_log).groupBy("partition").agg(F.max("offset").alias("max_offset"))
+    paths["log_reached"] = sinks.write_batch(reached, out_root, "_log_reached", batch_id)
+
     lookups = lookup_stage(records, live, service, templates, options)
     paths["lookups"] = sinks.write_batch(lookups, out_root, "lookups", batch_id)
     lookups = spark.read.parquet(paths["lookups"])

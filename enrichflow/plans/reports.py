@@ -128,12 +128,17 @@ def cache_hit_ratio_daily(asof: DataFrame) -> DataFrame:
 
 def suspect_domain_reach(asof: DataFrame) -> DataFrame:
     """Per domain that was suspect when visited: activities, users, first and last."""
-    s = asof.where(F.col("suspect"))
-    return s.groupBy("domain").agg(
+    s = asof.where(F.col("suspect")).select("domain", "user_id", "event_time")
+    # The join before left each domain in one task: deal its users out before counting.
+    users = s.repartition("domain", "user_id").groupBy("domain", "user_id").agg(
         F.count(F.lit(1)).alias("activities"),
-        F.count_distinct("user_id").alias("users"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
+    return users.groupBy("domain").agg(
+        F.sum("activities").alias("activities"),
+        F.count("user_id").alias("users"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
 
 
 def suspect_activity_per_user(asof: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from enrichflow.functions import wire
 from enrichflow.operators import activities as acts
 
-GOOD = {"ACTIVITYID": "id", "USERID": "user", "CN": "cn", "ROOMNUMBER": "201",
-        "EMAIL": "a@b.it", "IP": "101.1.1.0", "DOMAIN": "www.a.it",
-        "LOCATION": {"CITY": "a", "STATE": "b", "LATITUDE": 100.0, "LONGITUDE": 200.0},
-        "MESSAGE": "message", "DATE": "2022-03-15T12:12:00.123456789Z", "ACTION": "action"}
+GOOD = {"ACTIVITYID": "act-7", "USERID": "u-31", "CN": "Rosa Quint", "ROOMNUMBER": "B12",
+        "EMAIL": "rosa@office.example", "IP": "192.0.2.44", "DOMAIN": "news.example",
+        "LOCATION": {"CITY": "Lund", "STATE": "Skane", "LATITUDE": 55.7, "LONGITUDE": 13.2},
+        "MESSAGE": "opened the front page", "DATE": "2026-03-04T09:30:15.250900Z", "ACTION": "browse"}
 
 
 def _decode(spark, values):
@@ -22,18 +22,19 @@ def _decode(spark, values):
 
 def test_good_record_and_upper_case_encoding(spark):
     (r,) = _decode(spark, [json.dumps(GOOD)])
-    assert not r.corrupt and r.activity_id == "id" and r.latitude == 100.0
-    assert r.has_location and r.city == "a"
-    assert r.event_time is not None and int(r.event_time.timestamp() * 1000) == 1647346320123
+    assert not r.corrupt and r.activity_id == "act-7" and r.latitude == 55.7
+    assert r.has_location and r.city == "Lund"
+    assert r.event_time is not None and int(r.event_time.timestamp() * 1000) == 1772616615250
     env = spark.createDataFrame([(json.dumps(GOOD),)], "value string")
     enc = wire.decode_activity(env).select(wire.encode_activity().alias("j")).first().j
-    assert '"ACTIVITYID"' in enc and json.loads(enc)["LOCATION"]["LONGITUDE"] == 200.0
+    assert '"ACTIVITYID"' in enc and json.loads(enc)["LOCATION"]["LONGITUDE"] == 13.2
 
 
 @pytest.mark.parametrize("value", [
     None, "", "null", " null ", '{"ACTIVITYID":"x"', "[1,2]", '"text"',
     '{"CN":{"a":1}}', '{"CN":[1]}', '{"LOCATION":"here"}', '{"LOCATION":{"LATITUDE":"north"}}',
-    '{"LOCATION":{"LATITUDE":true}}', '{"LOCATION":{"CITY":{"x":1}}}',
+    '{"ACTIVITYID":"x"} junk', '{"ACTIVITYID":"x"}{"ACTIVITYID":"y"}', '{"ACTIVITYID":"x"},{"ACTIVITYID":"y"}',
+    '{"LOCATION":{"LATITUDE":"1.5d"}}', '{"LOCATION":{"LATITUDE":"NaN"}}', '{"LOCATION":{"LATITUDE":true}}', '{"LOCATION":{"CITY":{"x":1}}}',
 ])
 def test_corrupt_values(spark, value):
     (r,) = _decode(spark, [value])
@@ -58,7 +59,8 @@ def test_lenient_forms(spark):
 
 
 @pytest.mark.parametrize("date,state,ms", [
-    ("2022-03-15T12:12:00.123456789Z", "valid", 1647346320123),
+    ("2026-03-04T09:30:15.123456789Z", "valid", 1772616615123),
+    ("2026-03-04T09:30:15Z\n", "invalid", None),
     ("2026-03-01T10:00:00+02:00", "valid", 1772352000000),
     ("2026-03-01t10:00:00z", "valid", 1772359200000),
     ("2026-03-01T10:00:00", "invalid", None),
@@ -143,3 +145,9 @@ def test_unknown_fields_with_lenient_and_repeated_names(spark):
                                "value string")
     got = dict(map(tuple, reports.unknown_field_counts(wire.decode_activity(df)).collect()))
     assert got == {"X": 1, "Y": 1, "domain": 1}
+
+
+@pytest.mark.parametrize("value", ['{"domain":5}', '{"domain":true}', '{"timestamp":5}', '{"domain":"a"} junk', '{"domain":"a"}{}'])
+def test_verdicts_of_the_wrong_kind_are_corrupt(spark, value):
+    df = spark.createDataFrame([(value,)], "value string")
+    assert wire.decode_verdict(df).first().kind == "corrupt"
