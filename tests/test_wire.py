@@ -121,7 +121,7 @@ def test_enriched_round_trip_and_completion_flag(spark):
         enc = dec.select(wire.encode_enriched(F.lit(suspect), F.lit(complete)).alias("value"))
         back = wire.decode_enriched(enc).first()
         assert (back.suspect, back.lookup_complete) == (suspect, complete)
-        assert back.activity_id == "id" and back.latitude == 100.0
+        assert back.activity_id == "act-7" and back.latitude == 55.7
 
 
 def test_encode_decode_round_trip_on_table(spark, odd):
