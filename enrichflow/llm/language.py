@@ -57,13 +57,14 @@ def train_machine(x: np.ndarray, y: np.ndarray, steps: int = 300, cost: float =
     Both classes weigh the same. Accelerated gradient descent from zero: no chance is involved.
     """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    w = ahead = np.zeros(x.shape[1])
-    rate = 1 / (1 + 4 * cost)
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    y = y.astype(np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    rate = np.float32(1 / (1 + 4 * cost))
     for t in range(steps):
         short = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (ahead - 2 * cost * ((share * short * y) @ x))
-        w, ahead = new, new + t / (t + 3) * (new - w)
+        new = ahead - rate * (ahead - np.float32(2 * cost) * ((share * short * y) @ x))
+        w, ahead = new, new + np.float32(t / (t + 3)) * (new - w)
     return w
 
 
