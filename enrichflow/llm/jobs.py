@@ -98,7 +98,7 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pack_text(docs: DataFrame) -> DataFrame:
-    packed = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT,
+    packed = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), SPLIT_PATTERN, END_OF_TEXT,
                           packing.Limits(SEQUENCE_TOKENS, loss_tokens=SEQUENCE_TOKENS))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")

@@ -8,7 +8,6 @@ dimension as a share of its limit) goes in. Where none fits whole, one is cut to
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,10 +21,9 @@ from pyspark.sql import functions as F
 from enrichflow.llm.words import slices
 
 #: Examples, and tokens in them, that wait in a task while more are read.
-WAITING, WAITING_TOKENS = 2048, 2_000_000
-#: Characters that the tokenizer gets at once.
-_LONGEST = 1 << 20
-_BORDER = re.compile(r"(?<=[^\s]) (?=[^\W\d_])")
+WAITING, WAITING_TOKENS = 512, 2_000_000
+#: Distinct pieces whose ids a worker remembers before it starts anew.
+REMEMBERED = 600_000
 
 
 @dataclass(frozen=True)
@@ -81,40 +79,50 @@ class Packer:
         return pieces
 
 
+class PieceIds(dict):
+    """Remembers the ids that a byte-level tokenizer gives each piece of its split pattern.
+
+    The tokenizer works on every piece by itself, so each distinct one is encoded only once.
+    Texts that may hold a special token go to the tokenizer whole.
+    """
+
+    def __init__(self, model: bytes, pattern: str):
+        import os
+
+        import regex
+        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer, self.pieces = Tokenizer.from_buffer(model), regex.compile(pattern).findall
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        whole = [any(token in text for token in self.special) for text in texts]
+        cut = [[] if special else self.pieces(text) for text, special in zip(texts, whole, strict=True)]
+        new = list({piece for pieces in cut for piece in pieces if piece not in self})
+        self.update(zip(new, self._ids(new), strict=True))
+        return [np.frombuffer(self._ids([text])[0] if special else b"".join(map(self.__getitem__, pieces)), "<u4")
+                for text, special, pieces in zip(texts, whole, cut, strict=True)]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(model: bytes):
-    import os
-
-    from tokenizers import Tokenizer
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    return Tokenizer.from_buffer(model)
-
-
-def _tokens(tokenizer, texts: list[str]) -> list[np.ndarray]:
-    """Ids of each text. Long texts go in parts cut before a space and a letter, where no token reaches across."""
-    parts, owner = [], []
-    for k, text in enumerate(texts):
-        at = 0
-        while len(text) - at > _LONGEST and (border := _BORDER.search(text, at + _LONGEST)):
-            parts.append(text[at:border.start()])
-            at = border.start()
-            owner.append(k)
-        parts.append(text[at:])
-        owner.append(k)
-    coded = [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-    if len(parts) == len(texts):
-        return coded
-    edges = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return [np.concatenate(coded[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
-
-
-def pack(examples: DataFrame, model: bytes, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id",
+def piece_ids(model: bytes, pattern: str) -> PieceIds:
+    """The encoder that all tasks of a worker process share."""
+    return PieceIds(model, pattern)
+
+
+def pack(examples: DataFrame, model: bytes, pattern: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id",
          text_col: str = "text", prompt_col: str | None = None) -> DataFrame:
     """One row per piece of an example: id, start, length, ids, example_tokens, sequence_id, offset.
 
     An example is the tokens of its prompt (without loss), of its text, and end_id; null counts
     as empty. Each token lies in exactly one piece, and ids holds little-endian unsigned 32-bit
-    integers. ``model`` is the content of a tokenizer file. Each partition is packed by itself as
+    integers. ``model`` is the content of a byte-level tokenizer file, and
+    ``pattern`` the one by which it splits texts. Each partition is packed by itself as
     it is read, so nothing is shuffled, and at most its last sequences have room left.
     """
     shared = examples.sparkSession.sparkContext.broadcast(model)
@@ -123,7 +131,7 @@ def pack(examples: DataFrame, model: bytes, end_id: int, limits: Limits = Limits
     schema = f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, ids binary, example_tokens long, sequence_id long, offset long"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer, end = _tokenizer(shared.value), Packer(limits), np.array([end_id], "<u4")
+        tokenizer, packer, end = piece_ids(shared.value, pattern), Packer(limits), np.array([end_id], "<u4")
         number, pieces = TaskContext.get().partitionId() << 32, []
 
         def table() -> pa.RecordBatch:
@@ -137,8 +145,8 @@ def pack(examples: DataFrame, model: bytes, end_id: int, limits: Limits = Limits
             rows_type = batch.column("id").type
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
-                prompts = _tokens(tokenizer, part.column("prompt").to_pylist()) if prompt_col else [end[:0]] * len(part)
-                texts = _tokens(tokenizer, part.column("text").to_pylist())
+                prompts = tokenizer.encode(part.column("prompt").to_pylist()) if prompt_col else [end[:0]] * len(part)
+                texts = tokenizer.encode(part.column("text").to_pylist())
                 packer.add([(key, np.concatenate([a, b, end]), len(a)) for key, a, b in
                             zip(part.column("id").to_pylist(), prompts, texts, strict=True)])
                 while packer.waiting()[0] > WAITING or packer.waiting()[1] > WAITING_TOKENS:

@@ -34,7 +34,7 @@ def test_packing_keeps_every_token_and_all_limits(docs, texts, limits):
     from tokenizers import Tokenizer
     library = Tokenizer.from_buffer(tokenizer_file("byte_bpe_50k.json"))
     examples = docs.coalesce(1).withColumn("prompt", docs["text"].substr(1, 9))
-    rows = pack(examples, tokenizer_file("byte_bpe_50k.json"), 1, limits, prompt_col="prompt").collect()
+    rows = pack(examples, tokenizer_file("byte_bpe_50k.json"), SPLIT_PATTERN, 1, limits, prompt_col="prompt").collect()
     ids, prompts = {}, {}
     for key, text in texts.items():
         prompt = library.encode((text or "")[:9], add_special_tokens=False).ids
@@ -59,4 +59,4 @@ def test_packing_keeps_every_token_and_all_limits(docs, texts, limits):
 def test_no_documents_no_tokens(no_docs):
     assert count_tokens(no_docs, tokenizer_file("piece_bpe_32k.model")).collect() == []
     assert encode_and_decode(no_docs, tokenizer_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN).collect() == []
-    assert pack(no_docs, tokenizer_file("byte_bpe_50k.json"), 1).collect() == []
+    assert pack(no_docs, tokenizer_file("byte_bpe_50k.json"), SPLIT_PATTERN, 1).collect() == []
