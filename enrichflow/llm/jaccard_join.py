@@ -101,7 +101,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     distinct = signed.where(F.size("keys") > 0).join(copied, "id", "left_anti")
     members = materialize(spark, _groups(distinct, percent), "groups")
 
-    links = _compare(signed.select("id", "shingles"), members, percent)
+    links = _compare(signed.where("shingles is not null").select("id", "shingles"), members, percent)
     reached = connected_components(links)
     return (same.join(reached, same["same"] == reached["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -172,7 +172,10 @@ def _compare(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     # Round one: every block by itself, with its group's leader; copies with edits mostly link here.
     leaders = blocks.where("blocks > 1").select("leader", F.col("leader").alias("id"), "blocks",
                                                 F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
-    first = materialize(spark, dealt.select("leader", "id", "blocks", "block").union(leaders).distinct().join(sets, "id")
+    # Who meets whom is written before the sets join it: Spark then knows its size, and where it is
+    # small the sets need not be shuffled to find their groups.
+    meetings = materialize(spark, dealt.select("leader", "id", "blocks", "block").union(leaders).distinct(), "meetings")
+    first = materialize(spark, meetings.join(sets, "id")
                         .groupBy("leader", "block").applyInPandas(lambda g: _classes(g, percent), "leader long, id long, class long, blocks long, block long"), "classes")
     links = first.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
     # Round two: in groups of several blocks, what did not link with the leader meets every other block.
@@ -183,7 +186,7 @@ def _compare(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     homes = apart.select("leader", "home", "blocks").distinct()
     hosts = (rest.select("leader", "id", "blocks", "block").join(homes.select("leader", "home"), "leader").where("block != home")
              .select("leader", "id", "blocks", "home", F.lit(False).alias("apart"), "block"))
-    second = (met.union(hosts).join(sets, "id").groupBy("leader", "home", "block")
+    second = (materialize(spark, met.union(hosts), "meetings").join(sets, "id").groupBy("leader", "home", "block")
               .applyInPandas(lambda g: _classes(g, percent), "leader long, id long, class long, blocks long, block long"))
     return links.union(second.where("id != class").select("id", "class"))
 
