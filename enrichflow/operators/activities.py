@@ -11,8 +11,8 @@ four partitions) into one task. Instead offsets are cut into fixed blocks:
   window over the blocks of each partition (one row per block);
 * for streams, the maxima of blocks from earlier micro-batches join in.
 
-De-duplication and the block window share one exchange: the rows are hash-partitioned
-by (partition, block), which also clusters every (partition, offset).
+De-duplication and the block window share one exchange: the decoded rows are
+hash-partitioned by (partition, block), which also clusters every (partition, offset).
 """
 
 from __future__ import annotations
@@ -27,15 +27,18 @@ from enrichflow.sources.topics import distinct_records
 
 # Offsets per block for the partition-time computation. It bounds the rows one
 # window group holds, whatever the size of a Kafka partition.
-DEFAULT_OFFSET_BLOCK = 1 << 17
+DEFAULT_OFFSET_BLOCK = 1 << 14
 
 DECODED_COLUMNS = ["partition", "offset", "key"] + ACTIVITY_COLUMNS + ["corrupt"]
 
 
 def decode_activities(envelope: DataFrame) -> DataFrame:
-    """One row per distinct (partition, offset): typed fields and the corrupt flag."""
-    decoded = wire.decode_activity(distinct_records(envelope))
-    return decoded.select(*DECODED_COLUMNS)
+    """One row per distinct (partition, offset): typed fields, the corrupt flag and ``timestamp``.
+
+    Copies of a record are equal, so they are dropped after decoding: only the columns that
+    a caller uses are shuffled, never the JSON text.
+    """
+    return distinct_records(wire.decode_activity(envelope).select(*DECODED_COLUMNS, "timestamp"))
 
 
 def stamp_event_time(decoded: DataFrame) -> DataFrame:
@@ -61,24 +64,26 @@ def _valid_time() -> "F.Column":
 
 def decode_stage(envelope: DataFrame, block_size: int = DEFAULT_OFFSET_BLOCK,
                  keep_raw: bool = False) -> DataFrame:
-    """De-duplicate, decode and stamp an activity topic in one exchange.
+    """Decode, stamp and de-duplicate an activity topic in one exchange.
 
-    Rows are hash-partitioned by (partition, offset block); the de-duplication and
-    the in-block running maximum of valid event times (``_run_max``, over earlier
-    offsets) both run inside that partitioning. Keeps ``_blk`` for
-    :func:`apply_partition_time`.
+    Records are decoded where they are read. The typed rows are then hash-partitioned by
+    (partition, offset block); the de-duplication and the in-block running maximum of valid
+    event times (``_run_max``, over earlier offsets) both run inside that partitioning. Keeps
+    ``_blk`` for :func:`apply_partition_time`. With ``keep_raw``, records that may end in
+    quarantine keep their ``value``.
     """
-    blocked = _with_block(envelope, block_size).repartition("partition", "_blk")
-    deduped = blocked.dropDuplicates(["partition", "_blk", "offset"])
-    stamped = stamp_event_time(wire.decode_activity(deduped))
+    decoded = stamp_event_time(wire.decode_activity(_with_block(envelope, block_size)))
+    columns = (["partition", "offset", "_blk", "key", "timestamp"] + ACTIVITY_COLUMNS
+               + ["corrupt", "no_value", "date_state", "event_time"])
+    if keep_raw:
+        doubtful = F.col("corrupt") | (F.col("date_state") != F.lit(timefmt.DATE_VALID))
+        decoded = decoded.withColumn("value", F.when(doubtful, F.col("value")))
+        columns.append("value")
+    deduped = (decoded.select(*columns).repartition("partition", "_blk")
+               .dropDuplicates(["partition", "_blk", "offset"]))
     in_block = Window.partitionBy("partition", "_blk").orderBy("offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    out = stamped.withColumn("_run_max", F.max(_valid_time()).over(in_block))
-    keep = (["partition", "offset", "_blk", "key", "timestamp"] + ACTIVITY_COLUMNS
-            + ["corrupt", "no_value", "date_state", "event_time", "_run_max"])
-    if keep_raw:
-        keep.append("value")
-    return out.select(*keep)
+    return deduped.withColumn("_run_max", F.max(_valid_time()).over(in_block))
 
 
 def apply_partition_time(staged: DataFrame, carried: DataFrame | None = None) -> DataFrame:

@@ -105,6 +105,26 @@ def verdict_intervals(decoded: DataFrame) -> DataFrame:
     )
 
 
+def verdict_periods(decoded: DataFrame) -> DataFrame:
+    """Per key, each longest unbroken period with one verdict: valid_from, valid_to, suspect.
+
+    Equal verdicts in a row make one period; a delete ends it. ``valid_to`` is the first
+    instant after the period, null while it lasts. Of several records at one instant only
+    the last counts.
+    """
+    kept = decoded.where(F.col("kind") != F.lit(wire.KIND_CORRUPT))
+    state = F.when(F.col("kind") == F.lit(wire.KIND_VERDICT), F.col("suspect"))
+    instants = (kept.groupBy("key", "record_time")
+                .agg(F.max_by(F.struct(state.alias("suspect")), F.col("offset")).alias("r"))
+                .select("key", F.col("record_time").alias("valid_from"), "r.suspect"))
+    w = Window.partitionBy("key").orderBy("valid_from")
+    changes = (instants.withColumn("_before", F.lag("suspect").over(w))
+               .where(~F.col("suspect").eqNullSafe(F.col("_before"))).drop("_before"))
+    return (changes.withColumn("valid_to", F.lead("valid_from").over(w))
+            .where(F.col("suspect").isNotNull())
+            .select("key", "valid_from", "valid_to", "suspect"))
+
+
 def eviction_series(decoded: DataFrame, until: str = DEFAULT_NOW,
                     ttl_ms: int = 3_600_000,
                     sweep_period_ms: int = DEFAULT_SWEEP_PERIOD_MS) -> DataFrame:

@@ -20,7 +20,7 @@ from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
 from enrichflow.plans import enrich_job, maintenance, reports
 from enrichflow.schemas import ACTIVITY_COLUMNS, ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_RETRY
-from enrichflow.session import ensure_utc
+from enrichflow.session import ensure_utc, new_work_dir
 from enrichflow.sources import sinks
 from enrichflow.sources.topics import read_table, read_topic, table_path
 
@@ -45,13 +45,15 @@ def request_templates(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "request_templates")
 
 
-def records(spark: SparkSession, tables: str) -> DataFrame:
+def records(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     """Ingested activity records (all of them, quarantined ones with a reason).
 
     The decode stage is written once to the shared folder, so the JSON is parsed
-    once however many branches read the records.
+    once however many branches read the records. Of the envelope's and the activity's
+    columns only ``columns`` are written.
     """
-    stage = acts.decode_stage(activity_envelope(spark, tables))
+    stage = acts.decode_stage(activity_envelope(spark, tables)).select(
+        "partition", "offset", "_blk", "corrupt", "no_value", "date_state", "event_time", "_run_max", *columns)
     return acts.apply_partition_time(sinks.materialize(spark, stage, "activity-stage"))
 
 
@@ -89,7 +91,7 @@ def event_time_fallback(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_activities(spark: SparkSession, tables: str) -> DataFrame:
     """The typed activity table: decoded records with a time."""
-    return (records(spark, tables).where(F.col("reason").isNull())
+    return (records(spark, tables, "key", *ACTIVITY_COLUMNS).where(F.col("reason").isNull())
             .select("partition", "offset", "key", *ACTIVITY_COLUMNS, "event_time"))
 
 
@@ -114,9 +116,7 @@ def encode_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lateness_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    env = activity_envelope(spark, tables).dropDuplicates(["partition", "offset"])
-    stamped = acts.stamp_event_time(wire.decode_activity(env))
-    return reports.lateness_quantiles(stamped)
+    return reports.lateness_quantiles(acts.stamp_event_time(_decoded(spark, tables)))
 
 
 # ---------------------------------------------------------------- verdict log
@@ -146,6 +146,28 @@ def eviction_series(spark: SparkSession, tables: str) -> DataFrame:
     return vds.eviction_series(decoded_verdicts(spark, tables))
 
 
+def verdict_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which each domain counted as suspect or clean."""
+    return vds.verdict_periods(decoded_verdicts(spark, tables))
+
+
+def recheck_expired_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ask again about expired verdicts of visited domains; reports those that flipped."""
+    return maintenance.recheck_expired(
+        spark, live_verdicts(spark, tables), _valid_domains(spark, tables), verdict_envelope(spark, tables),
+        reply_service(spark, tables), request_templates(spark, tables), new_work_dir(spark, "recheck"))
+
+
+def writeback_partitions(spark: SparkSession, tables: str) -> DataFrame:
+    """The records that one batch appends to the verdict log, as written."""
+    root = new_work_dir(spark, "writebacks")
+    lookups = resolve_missing_domains(spark, tables)
+    written = sinks.write_batch(enrich_job.writeback_records(lookups, verdict_envelope(spark, tables), vds.DEFAULT_NOW),
+                                root, "verdict_writeback", 0)
+    return vds.decode_verdicts(read_topic(spark, written)).select(
+        "key", "partition", "offset", "suspect", "stamp", "record_time")
+
+
 def compact_verdict_log(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.compact(decoded_verdicts(spark, tables)).select(
         *maintenance.SNAPSHOT_COLUMNS)
@@ -193,7 +215,7 @@ def decode_enriched(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _valid_timed(spark: SparkSession, tables: str) -> DataFrame:
-    r = records(spark, tables)
+    r = records(spark, tables, "activity_id", "user_id", "domain")
     return r.where(~F.col("corrupt") & F.col("has_time") & has_usable_domain(F.col("domain")))
 
 
@@ -219,6 +241,17 @@ def suspect_activity_per_user(spark: SparkSession, tables: str) -> DataFrame:
     return reports.suspect_activity_per_user(_asof(spark, tables))
 
 
+def late_suspect_activities(spark: SparkSession, tables: str) -> DataFrame:
+    """Activities whose domain was declared suspect only after they had passed."""
+    return reports.late_suspect_activities(_asof(spark, tables), decoded_verdicts(spark, tables),
+                                           live_verdicts(spark, tables))
+
+
+def host_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Hosts cached under several spellings, and suspect ones that pass under another."""
+    return reports.host_spellings(routing.valid_domain_rows(_decoded(spark, tables)), live_verdicts(spark, tables))
+
+
 # ---------------------------------------------------------------- service
 
 def _valid_domains(spark: SparkSession, tables: str) -> DataFrame:
@@ -252,9 +285,12 @@ def reply_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the enrichment job
 
-def _routed(spark: SparkSession, tables: str,
-            options: enrich_job.EnrichOptions) -> tuple[DataFrame, DataFrame]:
-    recs = records(spark, tables).withColumn("value", F.lit(None).cast("string"))
+ROUTING_INPUT = ("key", "timestamp", "activity_id", "domain")
+
+
+def _routed(spark: SparkSession, tables: str, options: enrich_job.EnrichOptions,
+            columns: tuple[str, ...] = ROUTING_INPUT) -> tuple[DataFrame, DataFrame]:
+    recs = records(spark, tables, *columns).withColumn("value", F.lit(None).cast("string"))
     live = enrich_job.live_cache(decoded_verdicts(spark, tables), options)
     lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables),
                                       request_templates(spark, tables), options)
@@ -280,7 +316,7 @@ def enrich_activities_retry_errors(spark: SparkSession, tables: str) -> DataFram
 
 def resolve_missing_domains(spark: SparkSession, tables: str) -> DataFrame:
     opts = enrich_job.EnrichOptions()
-    recs = records(spark, tables)
+    recs = records(spark, tables, "domain")
     live = enrich_job.live_cache(decoded_verdicts(spark, tables), opts)
     lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables),
                                       request_templates(spark, tables), opts)
@@ -288,7 +324,7 @@ def resolve_missing_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _sink_rows(spark: SparkSession, tables: str, route: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions())
+    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions(), ("key", "timestamp", *ACTIVITY_COLUMNS))
     out = enrich_job.sink_records(routed.where(F.col("route") == F.lit(route)))
     return out.select("partition", "offset", F.col("key").alias("out_key"),
                       F.col("value").alias("json"))
@@ -345,9 +381,6 @@ def top_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookup_call_estimate(spark: SparkSession, tables: str) -> DataFrame:
-    env = activity_envelope(spark, tables).dropDuplicates(["partition", "offset"])
-    decoded = wire.decode_activity(env)
-    valid = decoded.where(~F.col("corrupt") & has_usable_domain(F.col("domain")))
-    return reports.lookup_call_estimate(valid)
+    return reports.lookup_call_estimate(routing.valid_domain_rows(_decoded(spark, tables)))
 
 

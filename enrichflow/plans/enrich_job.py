@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions import timefmt, wire
 from enrichflow.functions.domains import has_usable_domain
 from enrichflow.operators import activities as acts
+from enrichflow.operators import log_append
 from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
 from enrichflow.schemas import ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_QUARANTINE, ROUTE_RETRY
@@ -148,7 +149,7 @@ def sink_records(routed: DataFrame) -> DataFrame:
              .otherwise(wire.encode_activity()))
     return routed.select(
         "route", F.col("out_key").alias("key"), value.alias("value"), "reason",
-        "partition", "offset", "timestamp", "activity_id", "domain", "suspect",
+        "partition", "offset", "timestamp", "event_time", "activity_id", "domain", "suspect",
         "lookup_complete", "hit")
 
 
@@ -167,15 +168,14 @@ def route_counts(routed: DataFrame) -> DataFrame:
     return counts
 
 
-def writeback_records(lookups: DataFrame, now: str) -> DataFrame:
-    """One verdict-log record per domain resolved OK, keyed by the domain."""
+def writeback_records(lookups: DataFrame, log: DataFrame, now: str) -> DataFrame:
+    """One verdict-log record per domain resolved OK, keyed by the domain and placed
+    behind the records of ``log`` in the partition of its key."""
     ok = lookups.where(F.col("outcome") == F.lit(svc.OUTCOME_OK))
-    return ok.select(
-        F.col("domain").alias("key"),
-        wire.encode_verdict(F.col("domain"), F.col("suspect"), F.col("stamp")).alias("value"),
-        F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.to_timestamp(F.lit(now)).alias("timestamp"))
+    placed = log_append.place_records(ok.select(F.col("domain").alias("key"), "suspect", "stamp"), log)
+    return placed.select(
+        "key", wire.encode_verdict(F.col("key"), F.col("suspect"), F.col("stamp")).alias("value"),
+        "partition", "offset", F.to_timestamp(F.lit(now)).alias("timestamp"))
 
 
 def read_verdict_log(spark: SparkSession, base_log: str, writeback_root: str | None,
@@ -208,7 +208,8 @@ def read_verdict_log(spark: SparkSession, base_log: str, writeback_root: str | N
 def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, service,
               templates: DataFrame, out_root: str, batch_id: int,
               options: EnrichOptions = EnrichOptions(),
-              carried: DataFrame | None = None) -> dict[str, str]:
+              carried: DataFrame | None = None,
+              known_times: DataFrame | None = None) -> dict[str, str]:
     """Run one enrichment batch and write every output under ``out_root``.
 
     ``activities`` is the activity envelope of this batch. Written, each in
@@ -217,12 +218,18 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     called), ``records`` (all outputs, one folder per route), ``verdict_writeback``
     (new verdict-log records), ``counts`` and ``_partition_time`` (state carried
     to the next micro-batch). Rerunning a batch id replaces what it wrote.
+    ``known_times`` (partition, offset, event_time) holds the times that undated records
+    got in an earlier batch, for records that come back.
     """
     paths: dict[str, str] = {}
     stage = acts.decode_stage(activities, keep_raw=True)
-    keep_value = (F.col("no_value") | F.col("corrupt")
-                  | (F.col("date_state") != F.lit(timefmt.DATE_VALID)))
-    stage = stage.withColumn("value", F.when(keep_value, F.col("value")))
+    if known_times is not None:
+        known = known_times.select("partition", "offset", F.col("event_time").alias("_known"))
+        undated = (F.col("date_state") == F.lit(timefmt.DATE_MISSING)) & F.col("_known").isNotNull()
+        stage = (stage.join(known, ["partition", "offset"], "left")
+                 .withColumn("event_time", F.when(undated, F.col("_known")).otherwise(F.col("event_time")))
+                 .withColumn("date_state", F.when(undated, F.lit(timefmt.DATE_VALID)).otherwise(F.col("date_state")))
+                 .drop("_known"))
     paths["stage"] = sinks.write_batch(stage, out_root, "_stage", batch_id)
     records = acts.apply_partition_time(spark.read.parquet(paths["stage"]), carried)
 
@@ -243,7 +250,7 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     written = spark.read.parquet(path)
 
     paths["verdict_writeback"] = sinks.write_batch(
-        writeback_records(lookups, options.now), out_root, "verdict_writeback", batch_id)
+        writeback_records(lookups, log, options.now), out_root, "verdict_writeback", batch_id)
     paths["counts"] = sinks.write_batch(route_counts(written), out_root, "counts", batch_id)
     paths["partition_time"] = sinks.write_batch(
         acts.partition_time_state(records, carried), out_root, "_partition_time", batch_id)

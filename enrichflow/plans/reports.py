@@ -141,6 +141,48 @@ def suspect_domain_reach(asof: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"))
 
 
+def late_suspect_activities(asof: DataFrame, decoded_verdicts: DataFrame, live: DataFrame) -> DataFrame:
+    """Activities let through whose domain a later record declares suspect.
+
+    ``flagged_at`` is the earliest such record's time. Each domain's suspect records cut time
+    into spans, so an activity meets exactly the one record that comes next.
+    """
+    flags = (decoded_verdicts.where((F.col("kind") == "verdict") & F.col("suspect"))
+             .select(F.col("key").alias("domain"), F.col("record_time").alias("flagged_at")).distinct())
+    before = F.lag("flagged_at").over(Window.partitionBy("domain").orderBy("flagged_at"))
+    flags = flags.withColumn("_since", before).alias("f")
+    passed = asof.where(~F.col("suspect")).alias("a")
+    follows = ((F.col("a.domain") == F.col("f.domain")) & (F.col("event_time") < F.col("flagged_at"))
+               & (F.col("_since").isNull() | (F.col("event_time") >= F.col("_since"))))
+    found = passed.join(flags, follows).select("a.*", "flagged_at")
+    still = live.where("suspect").select(F.col("key").alias("domain"), F.lit(True).alias("_still"))
+    return (found.join(still, "domain", "left")
+            .select("partition", "offset", "activity_id", "user_id", "domain", "event_time", "lookup_complete",
+                    "flagged_at", F.coalesce("_still", F.lit(False)).alias("still_suspect")))
+
+
+def host_spellings(valid: DataFrame, live: DataFrame) -> DataFrame:
+    """Hosts that occur in two spellings or more, among activities and cached verdicts.
+
+    A host is a spelling without the white space around it (no-break spaces included) and
+    one final dot, in lower case. ``passed`` counts activities under a spelling that is not
+    suspect while another one is.
+    """
+    used = valid.groupBy("domain").agg(F.count("*").alias("n"))
+    known = live.select(F.col("key").alias("domain"), "suspect", F.lit(True).alias("known"))
+    bare = F.regexp_replace("domain", r"^[\x{00}-\x{20}\x{A0}]+|[\x{00}-\x{20}\x{A0}]+\z", "")
+    host = F.lower(F.regexp_replace(bare, r"\.\z", ""))
+    suspect, n = F.coalesce("suspect", F.lit(False)), F.coalesce("n", F.lit(0))
+    hosts = (used.join(known, "domain", "full").groupBy(host.alias("host"))
+             .agg(F.count("*").alias("spellings"), F.count_if(suspect).alias("suspect"),
+                  F.count_if(F.col("known") & ~suspect).alias("clean"),
+                  F.count_if(F.col("known").isNull()).alias("unknown"), F.sum(n).alias("activities"),
+                  F.sum(F.when(~suspect, n).otherwise(0)).alias("_others")))
+    return (hosts.where("spellings > 1")
+            .withColumn("passed", F.when(F.col("suspect") > 0, F.col("_others")).otherwise(F.lit(0).cast("long")))
+            .drop("_others"))
+
+
 def suspect_activity_per_user(asof: DataFrame) -> DataFrame:
     """Users with activity on domains that were suspect at the time."""
     sus = F.col("suspect")
