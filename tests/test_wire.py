@@ -1,4 +1,6 @@
 """Decoding and encoding edge cases on hand-written records (all made up for the test)."""
+from collections import Counter
+
 import json
 
 import pytest
@@ -131,10 +133,9 @@ def test_encode_decode_round_trip_on_table(spark, odd):
     cols = ["activity_id", "user_id", "cn", "room_number", "email", "ip", "domain",
             "has_location", "city", "state", "latitude", "longitude", "message", "date",
             "action"]
-    left = catalog.decode_activity(spark, odd).where("not corrupt").select("partition", "offset",
-                                                                          *cols)
+    left = catalog.decode_activity(spark, odd).where("not corrupt").select("partition", "offset", *cols)
     right = again.select("partition", "offset", *cols)
-    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+    assert Counter(left.collect()) == Counter(right.collect())
 
 
 def test_unknown_fields_with_lenient_and_repeated_names(spark):
