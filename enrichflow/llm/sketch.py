@@ -13,8 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from enrichflow.llm import gaps
+
 ROWS = 2
 BLOCK_BITS = 20
+#: Bytes that hold a cell's place in its block.
+CELL_BYTES = 3
 #: Cells in each row at most: two rows of bits are then 128 MB, the most that is broadcast.
 MAX_BITS = 29
 
@@ -54,9 +58,9 @@ def count_repeats(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np
         counts, block = np.zeros(1 << BLOCK_BITS, np.uint8), 0
         for batch in batches:
             for block, once, more in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                at = np.frombuffer(once, np.uint32)
+                at = gaps.unpack(once, CELL_BYTES)
                 counts[at] = np.minimum(counts[at] + 1, 2)
-                counts[np.frombuffer(more, np.uint32)] = 2
+                counts[gaps.unpack(more, CELL_BYTES)] = 2
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": [np.packbits(counts > 1).tobytes()]})
 
     merged = (df.mapInArrow(partition, "block int, once binary, more binary")
@@ -74,13 +78,13 @@ def _blocks(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     at, more = at[new], np.diff(np.append(new, len(at))) > 1
     block = (at >> np.uint64(BLOCK_BITS)).astype(np.int32)
-    local = (at & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint32)
+    local = at & np.uint64((1 << BLOCK_BITS) - 1)
     edges = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
     spans = list(zip(edges[:-1], edges[1:], strict=True))
     yield pa.RecordBatch.from_pydict({
         "block": pa.array(block[edges[:-1]], pa.int32()),
-        "once": [local[i:j][~more[i:j]].tobytes() for i, j in spans],
-        "more": [local[i:j][more[i:j]].tobytes() for i, j in spans],
+        "once": [gaps.pack(local[i:j][~more[i:j]], CELL_BYTES) for i, j in spans],
+        "more": [gaps.pack(local[i:j][more[i:j]], CELL_BYTES) for i, j in spans],
     })
 
 
