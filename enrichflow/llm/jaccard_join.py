@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.llm import sketch
+from enrichflow.llm import gaps, sketch
 from enrichflow.llm.components import connected_components
 from enrichflow.llm.words import Hasher, find_words, slices, window_starts
 from enrichflow.sources.sinks import materialize
@@ -36,6 +36,9 @@ LARGEST_LIGHT = 40
 BLOCK = 512
 #: One in so many shingles is looked up in the sketch; a fifth of a set is enough to rule it out.
 SKETCHED = 3
+#: Bytes of each shingle's hash that are kept for the comparison: two sets of 10,000 shingles
+#: then seem to share one too many in one of three million comparisons.
+COMPARED_BYTES = 6
 _FREQUENCY_BITS = 18
 
 
@@ -87,7 +90,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(n, pa.int64()), pa.array(fp1, pa.int64()), pa.array(fp2, pa.int64()),
                     pa.array(first, pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array(load, pa.float64()),
-                    pa.array([s.tobytes() if len(k) else None for k, s in zip(keys, sets, strict=True)], pa.binary()),
+                    pa.array([gaps.pack(s >> np.uint64(64 - 8 * COMPARED_BYTES), COMPARED_BYTES) if len(k) else None
+                              for k, s in zip(keys, sets, strict=True)], pa.binary()),
                 ], names=["id", "n", "fp1", "fp2", "first", "keys", "load", "shingles"])
 
     # Only the few sets that may link at all keep their shingles for the comparison.
@@ -194,7 +198,7 @@ def _compare(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 def _classes(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The smallest id that each set reaches by links inside the group."""
     group = group.sort_values("id", ignore_index=True)
-    sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+    sets = [gaps.unpack(x, COMPARED_BYTES) for x in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
     values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
