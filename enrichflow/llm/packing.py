@@ -8,22 +8,25 @@ dimension as a share of its limit) goes in. Where none fits whole, one is cut to
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from enrichflow.llm.words import slices
 
 #: Examples, and tokens in them, that wait in a task while more are read.
 WAITING, WAITING_TOKENS = 512, 2_000_000
-#: Distinct pieces whose ids a worker remembers before it starts anew.
-REMEMBERED = 600_000
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 @dataclass(frozen=True)
@@ -79,40 +82,34 @@ class Packer:
         return pieces
 
 
-class PieceIds(dict):
-    """Remembers the ids that a byte-level tokenizer gives each piece of its split pattern.
+class Encoder:
+    """Gives texts the ids of a byte-level tokenizer file, whose merges must be numbered in their order.
 
-    The tokenizer works on every piece by itself, so each distinct one is encoded only once.
-    Texts that may hold a special token go to the tokenizer whole.
+    tiktoken applies the file's vocabulary about three times as fast as the file's own library.
+    Its pattern matching gives up on very long runs of white space; texts with such a run go to
+    that library.
     """
 
     def __init__(self, model: bytes, pattern: str):
-        import os
-
-        import regex
-        from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer, self.pieces = Tokenizer.from_buffer(model), regex.compile(pattern).findall
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        whole = [any(token in text for token in self.special) for text in texts]
-        cut = [[] if special else self.pieces(text) for text, special in zip(texts, whole, strict=True)]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self})
-        self.update(zip(new, self._ids(new), strict=True))
-        return [np.frombuffer(self._ids([text])[0] if special else b"".join(map(self.__getitem__, pieces)), "<u4")
-                for text, special, pieces in zip(texts, whole, cut, strict=True)]
+        self.library = Tokenizer.from_buffer(model)
+        special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
+        # The file writes bytes that print as themselves, and the others as characters from U+0100 on.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte = {chr(x): x for x in plain} | {chr(0x100 + i): x for i, x in enumerate(sorted({*range(256)} - {*plain}))}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in self.library.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=1)
-def piece_ids(model: bytes, pattern: str) -> PieceIds:
+def encoder(model: bytes, pattern: str) -> Encoder:
     """The encoder that all tasks of a worker process share."""
-    return PieceIds(model, pattern)
+    return Encoder(model, pattern)
 
 
 def pack(examples: DataFrame, model: bytes, pattern: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id",
@@ -131,7 +128,7 @@ def pack(examples: DataFrame, model: bytes, pattern: str, end_id: int, limits: L
     schema = f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, ids binary, example_tokens long, sequence_id long, offset long"
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer, end = piece_ids(shared.value, pattern), Packer(limits), np.array([end_id], "<u4")
+        tokenizer, packer, end = encoder(shared.value, pattern), Packer(limits), np.array([end_id], "<u4")
         number, pieces = TaskContext.get().partitionId() << 32, []
 
         def table() -> pa.RecordBatch:
@@ -145,8 +142,8 @@ def pack(examples: DataFrame, model: bytes, pattern: str, end_id: int, limits: L
             rows_type = batch.column("id").type
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
-                prompts = tokenizer.encode(part.column("prompt").to_pylist()) if prompt_col else [end[:0]] * len(part)
-                texts = tokenizer.encode(part.column("text").to_pylist())
+                prompts = map(tokenizer.encode, part.column("prompt").to_pylist()) if prompt_col else [end[:0]] * len(part)
+                texts = map(tokenizer.encode, part.column("text").to_pylist())
                 packer.add([(key, np.concatenate([a, b, end]), len(a)) for key, a, b in
                             zip(part.column("id").to_pylist(), prompts, texts, strict=True)])
                 while packer.waiting()[0] > WAITING or packer.waiting()[1] > WAITING_TOKENS:
