@@ -18,7 +18,7 @@ from enrichflow.operators import activities as acts
 from enrichflow.operators import cache_replay, lookup, routing
 from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
-from enrichflow.plans import enrich_job, maintenance, reports
+from enrichflow.plans import enrich_job, history, maintenance, reports
 from enrichflow.schemas import ACTIVITY_COLUMNS, ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_RETRY
 from enrichflow.session import ensure_utc, new_work_dir
 from enrichflow.sources import sinks
@@ -372,6 +372,12 @@ def read_through_cache(spark: SparkSession, tables: str) -> DataFrame:
         "partition", "offset", "domain", "event_time", "hit", "outcome", "suspect")
 
 
+def enrich_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The enrichment job replayed by arrival time: logged and learned verdicts share one cache and expire."""
+    return history.replay_history(records(spark, tables, "timestamp", "domain"), decoded_verdicts(spark, tables),
+                                  reply_service(spark, tables))
+
+
 def service_calls_per_domain(spark: SparkSession, tables: str) -> DataFrame:
     return reports.service_calls_per_domain(_replay(spark, tables))
 
