@@ -61,11 +61,17 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Each bucket's log-ratio of trusted to all documents, counted over all of both.
+    """Each bucket's log-ratio of trusted to all texts, counted over all of both.
 
     docs has id and text, trusted has the ids of trusted documents. Without any, all weigh 0.
+    Copies of a text count once, and as trusted if any of them is: else a text with many copies
+    would make its own n-grams look untypical of trusted documents.
     """
-    marked = docs.join(trusted.select("id", F.lit(1).alias("trusted")).distinct().hint("shuffle_hash"), "id", "left")
+    marks = trusted.select("id", F.lit(1).alias("trusted")).distinct()
+    # Only ids and digests are grouped; the texts themselves are shuffled once, for the second join.
+    texts = (docs.select("id", F.md5("text").alias("digest")).join(marks, "id", "left")
+             .groupBy("digest").agg(F.min("id").alias("id"), F.max("trusted").alias("trusted")))
+    marked = docs.join(texts.select("id", "trusted").hint("shuffle_hash"), "id")
     counts = (hashed_words(marked).select("trusted", F.explode(_ngrams(F.col("hashes"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect())
     every, target = sum(r.n for r in counts), sum(r.t for r in counts)

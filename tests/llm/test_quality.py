@@ -35,6 +35,24 @@ def test_texts_unlike_the_trusted_ones_go(spark):
     assert all(r.kept == bool(r.doc_id % 4) for r in found.collect())
 
 
+def test_copies_of_a_text_change_no_score(spark, docs):
+    docs, trusted = docs.select("doc_id", "text"), docs.where("doc_id % 2 = 0").select("doc_id")
+    text = "on the first clear day of spring all of us walked along the old river road to see the boats come home"
+
+    def scores(copies, *more_trusted):
+        ids = spark.createDataFrame([(i,) for i in more_trusted], "doc_id long")
+        added = spark.range(10_000, 10_000 + copies).select("id", F.lit(text))
+        return {r.doc_id: (r.score, r.kept) for r in judge(docs.union(added), trusted.union(ids)).collect()}
+
+    one, many = scores(1), scores(3000)
+    assert one[10_000][1] and set(many.values()) == set(one.values())
+    assert all(many[k] == x for k, x in one.items())
+    # A text is trusted if any of its copies is.
+    one_trusted, many_trusted = scores(1, 10_000), scores(3000, 11_234)
+    assert one_trusted[10_000] > one[10_000]
+    assert all(many_trusted[k] == x for k, x in one_trusted.items())
+
+
 def test_the_plan_has_no_python(docs):
     plan = judge(docs, docs.select("doc_id"))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
