@@ -14,13 +14,12 @@ from enrichflow.sources.sinks import materialize
 
 
 def keep_written_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Name each document's language; those in which none can be recognised go.
+    """Write to each document the language its text is in; those in which none can be recognised go.
 
-    Documents without a language get the predicted one; given languages stay.
+    Given languages are only learned from, since some are wrong.
     """
     found = language.identify(docs, jobs.train_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return (docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    return docs.drop("lang").join(found.withColumnRenamed("lang_pred", "lang"), "doc_id").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The corpus pipeline: every stage's decisions take effect on the next one's input."""
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from enrichflow.llm import jobs
 from enrichflow.sources.sinks import materialize
@@ -19,3 +21,12 @@ def test_stages_keep_columns_and_only_take_away(spark):
         now = {r.doc_id: r for r in docs.collect()}
         assert now.keys() <= before.keys() and len(now) > 0.5 * len(before)
         before = now
+
+
+def test_wrong_languages_are_put_right(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = jobs.read(spark, tables, "documents")
+    wrong = [r.doc_id for r in docs.where("lang = 'en' and n_chars > 1000").orderBy("doc_id").limit(5).collect()]
+    mislabelled = docs.withColumn("lang", F.when(F.col("doc_id").isin(wrong), "de").otherwise(F.col("lang")))
+    found = corpus_pipeline.keep_written_languages(spark, mislabelled, tables).where(F.col("doc_id").isin(wrong))
+    assert [r.lang for r in found.collect()] == ["en"] * 5
