@@ -16,9 +16,13 @@ from enrichflow.sources.sinks import materialize
 def keep_written_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Write to each document the language its text is in; those in which none can be recognised go.
 
-    Given languages are only learned from, since some are wrong.
+    Given languages are only learned from, since some are wrong. If there are none to learn from,
+    texts with a letter stay, and ``lang`` as it is.
     """
-    found = language.identify(docs, jobs.train_languages(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    model = jobs.train_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return docs.drop("lang").join(found.withColumnRenamed("lang_pred", "lang"), "doc_id").select(docs.columns)
 
 

@@ -30,3 +30,12 @@ def test_wrong_languages_are_put_right(spark):
     mislabelled = docs.withColumn("lang", F.when(F.col("doc_id").isin(wrong), "de").otherwise(F.col("lang")))
     found = corpus_pipeline.keep_written_languages(spark, mislabelled, tables).where(F.col("doc_id").isin(wrong))
     assert [r.lang for r in found.collect()] == ["en"] * 5
+
+
+def test_without_known_languages_texts_stay(spark, docs, texts):
+    written = {k for k, x in texts.items() if any(c.isalpha() for c in x or "")}
+    for lang in (F.lit(None).cast("string"), F.when(jobs.held_out(), "aa")):
+        given = docs.withColumn("lang", lang)
+        kept = corpus_pipeline.keep_written_languages(spark, given, "")
+        assert kept.columns == given.columns
+        assert {r.doc_id: r.lang for r in kept.collect()} == {r.doc_id: r.lang for r in given.collect() if r.doc_id in written}
