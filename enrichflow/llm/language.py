@@ -105,7 +105,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     Rows without a language or without a letter in the text are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies are drawn together, so the share to draw depends on the number of different texts.
+    texts = rows.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, sample / n))])

@@ -24,3 +24,13 @@ def test_texts_without_letters_and_models_without_texts(docs, texts, no_docs):
     assert train(no_docs.withColumn("lang", F.lit("aa"))) is None
     assert {r.lang_pred for r in identify(docs, None).collect()} == {"und"}
     assert identify(no_docs, model).collect() == []
+
+
+def test_a_text_with_many_copies_leaves_the_others_in_the_sample(spark):
+    # Made-up texts in two made-up languages.
+    texts = [(f"{a} {b} {a}{b} {a}", lang) for lang, parts in (("aa", "abcdef"), ("zz", "uvwxyz")) for a in parts for b in parts]
+    copies = spark.range(20_000).select(F.lit("fed fed cab").alias("text"), F.lit("aa").alias("lang"))
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    model = train(docs.union(copies), sample=30)
+    found = identify(docs.withColumn("doc_id", F.concat("lang", F.lit(" "), "text")), model).collect()
+    assert len(found) == 72 and all(r.doc_id.startswith(r.lang_pred) for r in found)
