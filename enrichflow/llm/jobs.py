@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.llm import (
-    byte_bpe, cover_tree, jaccard_join, language, packing, piece_counts, quality, slots, substring_dedup, warc,
+    byte_bpe, cover_tree, filter_audit, jaccard_join, language, packing, piece_counts, quality, slots, substring_dedup, warc,
 )
 from enrichflow.session import new_work_dir
 
@@ -114,3 +114,35 @@ def remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = substring_dedup.remove_repeated_passages(read(spark, tables, "documents"))
     words = F.trim(F.regexp_replace("text", quality.SPACES, " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+_CONTINUED = bytes(range(0x80, 0xC0))
+_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+
+
+def is_short(text: bytes) -> bool:
+    return len(text.split()) < 200
+
+
+def is_repetitive(text: bytes) -> bool:
+    words = text.split()
+    return 100 * len(set(words)) < 50 * len(words)
+
+
+def is_shouting(text: bytes) -> bool:
+    capitals = len(text) - len(text.translate(None, _CAPITALS))
+    return 100 * capitals > 2 * len(text.translate(None, _CONTINUED))
+
+
+def has_symbols(text: bytes) -> bool:
+    return len(text.translate(None, b"#$%&*|")) < len(text)
+
+
+#: The text filters under audit: fewer than 200 words, over half of the words repeated, over 2 % capitals, symbols.
+AUDITED_RULES = {"A": is_short, "B": is_repetitive, "C": is_shouting, "D": has_symbols}
+
+
+def audit_text_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each source, in every order; the fifth (E) drops copies."""
+    labels = read(spark, tables, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(read(spark, tables, "documents"), labels, AUDITED_RULES)
