@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.llm import (
-    byte_bpe, cover_tree, filter_audit, jaccard_join, language, packing, piece_counts, quality, slots, substring_dedup, warc,
+    byte_bpe, cover_tree, filter_audit, jaccard_join, language, packing, periodic_runs, piece_counts, quality, slots, substring_dedup, warc,
 )
 from enrichflow.session import new_work_dir
 
@@ -146,3 +146,17 @@ def audit_text_filters(spark: SparkSession, tables: str) -> DataFrame:
     """What five filters remove from each source, in every order; the fifth (E) drops copies."""
     labels = read(spark, tables, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.audit_filters(read(spark, tables, "documents"), labels, AUDITED_RULES)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("quick"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_top.back")).alias("start"),
+        F.col("_top.length").alias("length"), (-F.col("_top.quick")).alias("period"),
+        F.expr("1000 * _top.length div -_top.quick").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
