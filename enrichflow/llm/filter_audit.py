@@ -57,7 +57,8 @@ def heavy_prefixes(texts: DataFrame, limit: int = PREFIX_BYTES) -> set[bytes]:
             return found
         found.update(new)
         below = texts.sparkSession.createDataFrame([(h,) for h in new], "head binary")
-        rows = rows.join(below, F.substring("text", 1, length) == F.col("head"), "left_semi")
+        # Few enough to be broadcast, so the texts stay where they are.
+        rows = rows.join(F.broadcast(below), F.substring("text", 1, length) == F.col("head"), "left_semi")
         length *= 2
 
 
