@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.llm import (
-    byte_bpe, cover_tree, filter_audit, jaccard_join, language, packing, periodic_runs, piece_counts, quality, slots, substring_dedup, warc,
+    byte_bpe, cover_tree, filter_audit, jaccard_join, language, packing, passage_quality, periodic_runs,
+    piece_counts, quality, slots, substring_dedup, warc,
 )
 from enrichflow.session import new_work_dir
 
@@ -23,6 +24,8 @@ SHARDS = 16
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.3
 #: Contractions, words, numbers and other signs with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -160,3 +163,12 @@ def describe_runs(docs: DataFrame) -> DataFrame:
         F.col("_top.length").alias("length"), (-F.col("_top.quick")).alias("period"),
         F.expr("1000 * _top.length div -_top.quick").alias("exponent_milli"),
         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score each document as the labels mark quality, learned from four fifths of the documents."""
+    docs = read(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read(spark, tables, "labels").where(~held_out).select("doc_id", (F.col("quality") == 1).alias("good"))
+    found = passage_quality.score_documents(docs, passage_quality.train(docs, labels))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
