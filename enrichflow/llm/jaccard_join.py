@@ -13,19 +13,24 @@ The join is exact and returns classes of linked documents:
    filed and scanned are fewest.
 4. The sets that share a key form a group under the key's smallest document. Groups are dealt in
    blocks of bounded size, compared inside tasks, and only links that join classes leave a task.
+   In a group of several blocks, one document of each block's classes then meets those of the other
+   blocks, which unites a large group of near copies; only what is still apart from the largest
+   class meets the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.llm import gaps, sketch
+from enrichflow.llm import sketch
 from enrichflow.llm.components import connected_components
 from enrichflow.llm.words import Hasher, find_words, slices, window_starts
 from enrichflow.sources.sinks import materialize
@@ -36,12 +41,14 @@ LARGEST_LIGHT = 40
 BLOCK = 512
 #: One in so many shingles is looked up in the sketch; a fifth of a set is enough to rule it out.
 SKETCHED = 3
-#: Bytes of each shingle's hash that are kept for the comparison: two sets of 10,000 shingles
-#: then seem to share one too many in one of three million comparisons.
-COMPARED_BYTES = 6
 _FREQUENCY_BITS = 18
 
 
+@cache
+def _hasher() -> Hasher:
+    return Hasher(3, fold_case=True)
+
+
 def shingle_sets(texts: pa.Array, hasher: Hasher, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``size`` words.
 
@@ -72,7 +79,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bits = sketch.row_bits(n_bytes / 6 / SKETCHED, cells_per_key=3)
 
     def sketched(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        sets = [s[s % np.uint64(SKETCHED) == 0] for s in shingle_sets(batch.column("text"), Hasher(3, fold_case=True), size)]
+        sets = [s[s % np.uint64(SKETCHED) == 0] for s in shingle_sets(batch.column("text"), _hasher(), size)]
         if sets:
             yield np.concatenate(sets)
 
@@ -80,32 +87,33 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     frequency = spark.sparkContext.broadcast(_frequencies(docs, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, often = Hasher(3, fold_case=True), frequency.value
+        often, shrink = frequency.value, zstandard.ZstdCompressor().compress
         for batch in batches:
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
-                rows = [(*_signature(s, repeats.value, bits, often, percent), s)
-                        for s in shingle_sets(part.column("text"), hasher, size)]
-                n, fp1, fp2, first, keys, load, sets = zip(*rows, strict=True)
+                rows = [_signature(s, repeats.value, bits, often, percent) for s in shingle_sets(part.column("text"), _hasher(), size)]
+                n, fp1, fp2, first, keys, load = zip(*rows, strict=True)
+                texts = part.column("text").cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(n, pa.int64()), pa.array(fp1, pa.int64()), pa.array(fp2, pa.int64()),
                     pa.array(first, pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array(load, pa.float64()),
-                    pa.array([gaps.pack(s >> np.uint64(64 - 8 * COMPARED_BYTES), COMPARED_BYTES) if len(k) else None
-                              for k, s in zip(keys, sets, strict=True)], pa.binary()),
-                ], names=["id", "n", "fp1", "fp2", "first", "keys", "load", "shingles"])
+                    pa.array([shrink(x.as_py()) if len(k) else None for k, x in zip(keys, texts, strict=True)], pa.binary()),
+                ], names=["id", "n", "fp1", "fp2", "first", "keys", "load", "packed"])
 
-    # Only the few sets that may link at all keep their shingles for the comparison.
+    # Only the few documents that may link at all go to the comparison: as packed texts, which take
+    # a third of the space of their hashed shingles.
     signed = materialize(spark, docs.mapInArrow(
-        sign, "id long, n long, fp1 long, fp2 long, first int, keys array<long>, load double, shingles binary"), "signatures")
-    copies = (signed.where("n > 0").groupBy("fp1", "fp2").agg(F.min("id").alias("same"), F.max("id").alias("last"))
-              .where("same < last").drop("last"))
+        sign, "id long, n long, fp1 long, fp2 long, first int, keys array<long>, load double, packed binary"), "signatures")
+    # Written before the join, so that Spark can split or broadcast it: one text may have very many copies.
+    copies = materialize(spark, signed.where("n > 0").groupBy("fp1", "fp2").agg(F.min("id").alias("same"), F.max("id").alias("last"))
+                         .where("same < last").drop("last"), "copied-sets")
     same = materialize(spark, signed.select("id", "n", "fp1", "fp2").join(copies, ["fp1", "fp2"], "left")
                        .select("id", "n", F.coalesce("same", "id").alias("same")), "classes")
     copied = materialize(spark, same.where("same < id").select("id"), "copies")  # so that Spark sees how few they are
     distinct = signed.where(F.size("keys") > 0).join(copied, "id", "left_anti")
     members = materialize(spark, _groups(distinct, percent), "groups")
 
-    links = _compare(signed.where("shingles is not null").select("id", "shingles"), members, percent)
+    links = _compare(signed.where("packed is not null").select("id", "packed"), members, size, percent)
     reached = connected_components(links)
     return (same.join(reached, same["same"] == reached["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -115,9 +123,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How often shingles occur, summed over 2 ** 18 classes of hashes; it only orders them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = Hasher(3, fold_case=True), np.zeros(1 << _FREQUENCY_BITS, np.int64)
+        counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
         for batch in batches:
-            for s in shingle_sets(batch.column("text"), hasher, size):
+            for s in shingle_sets(batch.column("text"), _hasher(), size):
                 counts += 0 if not len(s) else np.bincount(_class(s), minlength=len(counts))
         yield pa.RecordBatch.from_pydict({"c": pa.array(np.arange(len(counts), dtype=np.int32)), "n": counts})
 
@@ -139,7 +147,7 @@ def _signature(s: np.ndarray, repeats: np.ndarray, bits: int, often: np.ndarray,
         return n, *fp, 0, [], 0.0
     once = (s % np.uint64(SKETCHED) == 0) & ~sketch.may_repeat(repeats, s, bits)
     single = n - (n * percent + 99) // 100 + 1 - int(once.sum())
-    if single < 0:
+    if single <= 0:  # more of its shingles occur nowhere else than a link allows
         return n, *fp, 0, [], 0.0
     s = s[~once]
     count = often[_class(s)]
@@ -167,38 +175,56 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return filed.join(leaders, "key").select("leader", "id").distinct()
 
 
-def _compare(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect the same documents as all links within the groups do."""
-    spark = sets.sparkSession
+def _deal(members: DataFrame) -> DataFrame:
+    """(leader, block, id): groups (leader, id) in blocks of bounded size, each with the group's leader."""
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("blocks"))
-    dealt = (members.join(blocks, "leader")
-             .withColumn("block", F.expr("pmod(xxhash64(id, leader), blocks)")))
-    # Round one: every block by itself, with its group's leader; copies with edits mostly link here.
-    leaders = blocks.where("blocks > 1").select("leader", F.col("leader").alias("id"), "blocks",
-                                                F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
-    # Who meets whom is written before the sets join it: Spark then knows its size, and where it is
-    # small the sets need not be shuffled to find their groups.
-    meetings = materialize(spark, dealt.select("leader", "id", "blocks", "block").union(leaders).distinct(), "meetings")
-    first = materialize(spark, meetings.join(sets, "id")
-                        .groupBy("leader", "block").applyInPandas(lambda g: _classes(g, percent), "leader long, id long, class long, blocks long, block long"), "classes")
-    links = first.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
-    # Round two: in groups of several blocks, what did not link with the leader meets every other block.
-    rest = first.where("blocks > 1 and id != leader")
-    apart = rest.where("class != leader").withColumn("home", F.col("block"))
-    met = (apart.select("leader", "id", "blocks", "home", F.lit(True).alias("apart"),
-                        F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")).where("block != home"))
-    homes = apart.select("leader", "home", "blocks").distinct()
-    hosts = (rest.select("leader", "id", "blocks", "block").join(homes.select("leader", "home"), "leader").where("block != home")
-             .select("leader", "id", "blocks", "home", F.lit(False).alias("apart"), "block"))
-    second = (materialize(spark, met.union(hosts), "meetings").join(sets, "id").groupBy("leader", "home", "block")
-              .applyInPandas(lambda g: _classes(g, percent), "leader long, id long, class long, blocks long, block long"))
-    return links.union(second.where("id != class").select("id", "class"))
-
-
-def _classes(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The smallest id that each set reaches by links inside the group."""
+    dealt = members.join(blocks, "leader").select("leader", F.expr("pmod(xxhash64(id, leader), blocks)").alias("block"), "id")
+    leaders = blocks.select("leader", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.col("leader").alias("id"))
+    return dealt.union(leaders).distinct()
+
+
+def _classes(packed: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
+    """(leader, block, id, class): the smallest id that each document reaches by links inside its cell."""
+    # Who meets whom is written before the texts join it: Spark then knows its size, and where it is
+    # small the texts need not be shuffled to find their cells.
+    cells = materialize(packed.sparkSession, cells, "meetings")
+    found = cells.join(packed, "id").groupBy("leader", "block").applyInPandas(
+        lambda g: _linked(g, size, percent), "leader long, block long, id long, class long")
+    return materialize(packed.sparkSession, found, "classes")
+
+
+def _compare(packed: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the same documents as all links within the groups do."""
+    links_of = lambda found: found.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
+    first = _classes(packed, _deal(members), size, percent)
+    links = links_of(first)
+    blocks = first.groupBy("leader").agg((F.max("block") + 1).alias("blocks")).where("blocks > 1")
+    split = materialize(packed.sparkSession, first.join(blocks, "leader"), "split-groups")
+    if split.isEmpty():
+        return links
+    # The smallest document of each class stands for it among the classes of the other blocks.
+    inside = links_of(split).union(links_of(_classes(packed, _deal(split.where("id = class").select("leader", "id").distinct()), size, percent)))
+    links = links.union(inside)
+    reached = connected_components(inside)
+    placed = (split.where("id != leader or block = 0").join(reached, F.col("id") == F.col("node"), "left")
+              .select("leader", "block", "blocks", "id", F.coalesce("component", "id").alias("component")))
+    largest = (placed.groupBy("leader", "component").count().groupBy("leader")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    apart = materialize(packed.sparkSession, placed.join(largest, "leader").where("component != largest"), "apart")
+    # What is apart is dealt into lots, and each lot meets each block.
+    lots = apart.groupBy("leader").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("lots"))
+    block, lot = F.explode(F.expr("sequence(0L, blocks - 1)")), F.explode(F.expr("sequence(0L, lots - 1)"))
+    guests = (apart.join(lots, "leader").withColumn("lot", F.expr("pmod(xxhash64(id), lots)"))
+              .select("leader", "lot", "blocks", block.alias("block"), "id"))
+    hosts = placed.join(lots, "leader").select("leader", lot.alias("lot"), "blocks", "block", "id")
+    cells = guests.union(hosts).select("leader", F.expr("lot * blocks + block").alias("block"), "id").distinct()
+    return links.union(links_of(_classes(packed, cells, size, percent)))
+
+
+def _linked(group: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     group = group.sort_values("id", ignore_index=True)
-    sets = [gaps.unpack(x, COMPARED_BYTES) for x in group["shingles"]]
+    unpack = zstandard.ZstdDecompressor().decompress
+    sets = list(shingle_sets(pa.array([unpack(x) for x in group["packed"]], pa.binary()).cast(pa.string()), _hasher(), size))
     sizes = np.array([len(s) for s in sets])
     values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
@@ -223,5 +249,4 @@ def _classes(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         if (least == reach).all():
             break
         reach = least
-    return pd.DataFrame({"leader": group["leader"], "id": group["id"], "class": group["id"].to_numpy()[reach],
-                         "blocks": group["blocks"], "block": group["block"]})
+    return pd.DataFrame({"leader": group["leader"], "block": group["block"], "id": group["id"], "class": group["id"].to_numpy()[reach]})
