@@ -41,7 +41,7 @@ LARGEST_LIGHT = 40
 BLOCK = 512
 #: One in so many shingles is looked up in the sketch; a fifth of a set is enough to rule it out.
 SKETCHED = 3
-_FREQUENCY_BITS = 18
+_FREQUENCY_BITS = 16
 
 
 @cache
@@ -121,7 +121,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur, summed over 2 ** 18 classes of hashes; it only orders them."""
+    """How often shingles occur, summed over 2 ** 16 classes of hashes; it only orders them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
         for batch in batches:
