@@ -23,6 +23,7 @@ CORRUPT_FIELD = "_corrupt_record"
 
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
+    "allowSingleQuotes": "false",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
 }
@@ -37,7 +38,6 @@ def _activity_parse_schema(leaf: T.DataType, with_numbers: bool) -> T.StructType
     fields = [T.StructField(w, leaf) for w, _ in ACTIVITY_TEXT_FIELDS]
     fields.append(T.StructField("LOCATION", T.StructType(loc_fields)))
     fields += [T.StructField(w, leaf) for w, _ in ACTIVITY_TAIL_FIELDS]
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType()))
     return T.StructType(fields)
 
 
@@ -61,15 +61,34 @@ def is_json_null_or_empty(value: Column) -> Column:
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def has_trailing_text(value: Column) -> Column:
-    """Whether anything but white space follows the JSON object in ``value``.
+def _parse_wrapped(value: Column, fields: T.StructType) -> Column:
+    """``value`` parsed as the only item of an array: see :func:`_is_whole`."""
+    wrapper = T.StructType([T.StructField("items", T.ArrayType(fields)), T.StructField(CORRUPT_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"items":['), value, F.lit("]}")), wrapper, JSON_OPTIONS)
 
-    The parser stops at the object's end. Only where a closing brace is followed by more
-    than the next field is the text parsed again, inside an array that must hold one item.
+
+def _is_whole(value: Column, wrapped: str) -> Column:
+    """Whether ``value`` is one JSON object with fields of the right kinds and nothing around it.
+
+    The parser stops at an object's end. Inside an array it must go on, so it meets whatever follows.
+    Only text that closes the array itself could hide from it; that is an error where one field's
+    value is expected, so such texts are parsed once more.
     """
-    doubtful = (value.rlike(r"\}\s*[^\s,]") | value.rlike(r"\}\s*,\s*[^\s\"]") | ~value.rlike(r"\}\s*\z"))
-    items = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<struct<_:string>>", JSON_OPTIONS)
-    return F.when(doubtful, F.coalesce(F.size(items) != 1, F.lit(True))).otherwise(F.lit(False))
+    alone = F.from_json(F.concat(F.lit('{"item":'), value, F.lit("}")), f"item struct<_:string>, {CORRUPT_FIELD} string", JSON_OPTIONS)
+    hidden = F.when(value.contains("]") & value.rlike(r"\}\s*\]"), alone[CORRUPT_FIELD].isNotNull()).otherwise(F.lit(False))
+    return F.coalesce((F.size(f"{wrapped}.items") == 1) & F.col(f"{wrapped}.{CORRUPT_FIELD}").isNull() & ~hidden, F.lit(False))
+
+
+# An unquoted number with a fraction or exponent as the value of a text field.
+_NUMBER_AS_TEXT = (rf'(?<!\\)("(?:{"|".join(w for w, _ in _ALL_TEXT + LOCATION_TEXT_FIELDS)})"\s*:\s*)'
+                   r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+# A quick look for one: any such number but a coordinate.
+_FRACTION = r'"(?<!TUDE")\s*+:\s*+-?[0-9]++[.eE]'
+
+
+def _quote_numbers(value: Column) -> Column:
+    """Put such numbers in quotes: the parser would turn 1.50 into 1.5."""
+    return F.when(value.rlike(_FRACTION), F.regexp_replace(value, _NUMBER_AS_TEXT, '$1"$2"')).otherwise(value)
 
 
 def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
@@ -79,7 +98,7 @@ def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
     LOCATION is an object; then a missing coordinate is 0.0.
     """
     v = F.col(value)
-    parsed = df.withColumn("_j", F.from_json(v, ACTIVITY_PARSE_SCHEMA, JSON_OPTIONS))
+    parsed = df.withColumn("_w", _parse_wrapped(_quote_numbers(v), ACTIVITY_PARSE_SCHEMA)).withColumn("_j", F.get("_w.items", F.lit(0)))
 
     text_paths = ([f"_j.{w}" for w, _ in _ALL_TEXT]
                   + [f"_j.LOCATION.{w}" for w, _ in LOCATION_TEXT_FIELDS])
@@ -101,8 +120,7 @@ def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
                        for w, name in LOCATION_NUMBER_FIELDS])
 
     no_value = is_json_null_or_empty(v)
-    corrupt = (no_value | F.col("_j").isNull() | F.col(f"_j.{CORRUPT_FIELD}").isNotNull()
-               | nested_text | bad_number | has_trailing_text(v))
+    corrupt = no_value | ~_is_whole(v, "_w") | F.col("_j").isNull() | nested_text | bad_number
     parsed = parsed.withColumn("no_value", no_value).withColumn("corrupt", corrupt)
 
     ok = ~F.col("corrupt")
@@ -117,7 +135,7 @@ def decode_activity(df: DataFrame, value: str = "value") -> DataFrame:
         cols[name] = F.when(has_location, F.coalesce(coords[name], F.lit(0.0)))
     for w, name in ACTIVITY_TAIL_FIELDS:
         cols[name] = F.when(ok, F.col(f"_j.{w}"))
-    return parsed.withColumns(cols).drop("_j", "_k")
+    return parsed.withColumns(cols).drop("_w", "_j", "_k")
 
 
 def activity_struct(prefix: str = "") -> Column:
@@ -177,7 +195,6 @@ VERDICT_KIND_SCHEMA = T.StructType([
     T.StructField("domain", T.VariantType()),
     T.StructField("suspect", T.VariantType()),
     T.StructField("timestamp", T.VariantType()),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 KIND_VERDICT = "verdict"
@@ -198,14 +215,13 @@ def decode_verdict(df: DataFrame, value: str = "value") -> DataFrame:
     or a ``suspect`` that is neither boolean nor text, make the record corrupt.
     """
     v = F.col(value)
-    out = df.withColumn("_v", F.from_json(v, VERDICT_KIND_SCHEMA, JSON_OPTIONS))
+    out = df.withColumn("_w", _parse_wrapped(v, VERDICT_KIND_SCHEMA)).withColumn("_v", F.get("_w.items", F.lit(0)))
     dk, sk, tk = (_variant_kind(F.col(f"_v.{f}")) for f in ("domain", "suspect", "timestamp"))
     nested = (~F.coalesce(dk.isin("STRING", "VOID", ""), F.lit(True))
               | ~F.coalesce(tk.isin("STRING", "VOID", ""), F.lit(True))
               | ~F.coalesce(sk.isin("BOOLEAN", "STRING", "VOID", ""), F.lit(True)))
     delete = is_json_null_or_empty(v)
-    corrupt = (~delete) & (F.col("_v").isNull() | F.col(f"_v.{CORRUPT_FIELD}").isNotNull()
-                           | F.coalesce(nested, F.lit(False)) | has_trailing_text(v))
+    corrupt = ~delete & (~_is_whole(v, "_w") | F.col("_v").isNull() | F.coalesce(nested, F.lit(False)))
     kind = (F.when(delete, F.lit(KIND_DELETE))
             .when(corrupt, F.lit(KIND_CORRUPT))
             .otherwise(F.lit(KIND_VERDICT)))
@@ -220,7 +236,7 @@ def decode_verdict(df: DataFrame, value: str = "value") -> DataFrame:
         "domain": F.when(is_verdict, F.variant_get(F.col("_v.domain"), "$", "string")),
         "suspect": F.when(is_verdict, F.coalesce(suspect, F.lit(False))),
         "stamp": F.when(is_verdict, F.variant_get(F.col("_v.timestamp"), "$", "string")),
-    }).drop("_v")
+    }).drop("_w", "_v")
 
 
 def encode_verdict(domain: Column, suspect: Column, stamp: Column) -> Column:

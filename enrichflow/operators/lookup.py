@@ -8,10 +8,11 @@
   hash or sort-merge join (with AQE skew splitting for hot domains) instead of a
   window over all rows of a domain.
 
-Activities are the big, skewed side; the verdict side has one row per key (or a
-few spans per key). Spark's adaptive execution broadcasts the verdict side when its
-measured size is small and splits skewed domain partitions otherwise; no broadcast
-is forced, because the verdict table grows with the number of distinct domains.
+Activities are the big, skewed side; the verdict side has one row per key (or a few
+spans per key) and is written before the join. Spark then knows its size: it broadcasts
+a small one, and shuffles a large one anew for the join, which is what lets it split a
+domain that holds many of the activities over several tasks. It can't split a side that
+comes grouped by key out of an aggregate.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.sources.sinks import materialize
+
 
 def enrich_left_join(activities: DataFrame, live: DataFrame) -> DataFrame:
     """Add ``suspect`` and ``lookup_complete`` from the live table (key = domain).
@@ -26,7 +29,7 @@ def enrich_left_join(activities: DataFrame, live: DataFrame) -> DataFrame:
     Without a verdict: suspect false, lookup_complete false. Never adds or drops
     rows: the live table has one row per key.
     """
-    v = live.select(F.col("key").alias("_vkey"), F.col("suspect").alias("_vsuspect"))
+    v = materialize(live.sparkSession, live.select(F.col("key").alias("_vkey"), F.col("suspect").alias("_vsuspect")), "verdicts")
     joined = activities.join(v, activities["domain"] == v["_vkey"], "left")
     hit = F.col("_vkey").isNotNull()
     return (joined.withColumn("lookup_complete", hit)
@@ -43,9 +46,9 @@ def enrich_asof(activities: DataFrame, intervals: DataFrame,
     A verdict span gives lookup_complete true and its suspect; a delete span or no
     span gives false and false. A verdict at the same instant as the activity applies.
     """
-    iv = intervals.select(F.col("key").alias("_ikey"), F.col("is_verdict").alias("_iver"),
-                          F.col("suspect").alias("_isus"), F.col("valid_from").alias("_from"),
-                          F.col("valid_to").alias("_to"))
+    iv = materialize(intervals.sparkSession, intervals.select(
+        F.col("key").alias("_ikey"), F.col("is_verdict").alias("_iver"), F.col("suspect").alias("_isus"),
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")), "verdict-spans")
     t = activities[time_col]
     cond = ((activities["domain"] == iv["_ikey"]) & (t >= iv["_from"])
             & (iv["_to"].isNull() | (t < iv["_to"])))

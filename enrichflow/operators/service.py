@@ -69,8 +69,8 @@ def with_request(domains: DataFrame, templates: DataFrame, template_id: int = 1)
 class ReplyTableService:
     """The service as a table of recorded replies (domain, status, body, error).
 
-    Asking for a domain returns the row whose domain equals it exactly; with no
-    such row the call raises.
+    Asking for a domain returns the row whose domain equals it exactly. The call raises
+    if there is none, if an error is recorded, or if the reply has no status.
     """
 
     def __init__(self, replies: DataFrame):
@@ -81,14 +81,13 @@ class ReplyTableService:
         r = self.replies.select("domain", "status", "body", "error",
                                 F.lit(True).alias("_found"))
         joined = domains.join(r, "domain", "left")
-        raised = F.col("_found").isNull() | F.col("error").isNotNull()
-        missing_error = F.lit("no reply recorded for this domain")
+        raised = F.col("_found").isNull() | F.col("error").isNotNull() | F.col("status").isNull()
         return joined.select(
             *[c for c in domains.columns],
             F.when(~raised, F.col("status")).alias("status"),
             F.when(~raised, F.col("body")).alias("body"),
-            F.when(F.col("_found").isNull(), missing_error)
-             .otherwise(F.col("error")).alias("error"),
+            F.when(F.col("_found").isNull(), F.lit("no reply recorded for this domain"))
+             .when(raised, F.coalesce("error", F.lit("the reply has no status"))).alias("error"),
             raised.alias("raised"))
 
 

@@ -13,8 +13,9 @@ Plan of one batch (a backfill, or one micro-batch of a stream):
    every usable activity joins it once on the exact domain.
 5. Each record gets exactly one route: quarantine, dlq, enriched or retry.
 
-Only step 4 shuffles the activity rows by domain; quarantined and dead-letter rows
-are spread over blank keys, so none gathers them. Every output is written to its own
+Only step 4 shuffles the activity rows by domain. Its table is written first, so that Spark
+can split a domain with many rows over several tasks; quarantined and dead-letter rows are
+spread by offset. Every output is written to its own
 ``batch=<id>`` folder with overwrite, so rerunning a batch replaces its output.
 """
 
@@ -102,13 +103,15 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
                                          F.col("outcome").alias("_oc"))))
     if options.on_miss not in (ON_MISS_RESOLVED, ON_MISS_PLACEHOLDER):
         raise ValueError("on_miss must be 'resolved' or 'placeholder'")
+    # Written, so that the join shuffles it anew and Spark can split the partition of a hot domain.
+    table = sinks.materialize(records.sparkSession, table.withColumn("_lot", F.lit(-1).cast("long")), "domains")
     # One pass: every record joins the per-domain table once. Records that never
-    # reach the cache get one of 64 blank keys, which no usable domain equals.
+    # reach the cache have lots that the table lacks.
     reaches = F.col("reason").isNull() & has_usable_domain(F.col("domain"))
     keyed = records.withColumn("_use", reaches) \
-        .withColumn("_jk", F.when(F.col("_use"), F.col("domain"))
-                    .otherwise(F.repeat(F.lit(" "), F.pmod("offset", F.lit(64)).cast("int"))))
-    joined = keyed.join(table, "_jk", "left")
+        .withColumn("_jk", F.when(F.col("_use"), F.col("domain")).otherwise(F.lit(""))) \
+        .withColumn("_lot", F.when(F.col("_use"), F.lit(-1).cast("long")).otherwise(F.col("offset")))
+    joined = keyed.join(table, ["_jk", "_lot"], "left")
 
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     ok = F.col("_oc") == F.lit(svc.OUTCOME_OK)
@@ -129,7 +132,7 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
         "suspect": F.when(enriched & hit, F.coalesce(F.col("_vs"), F.lit(False)))
                     .when(enriched, F.coalesce(miss_suspect, F.lit(False))),
         "lookup_complete": F.when(enriched & hit, F.lit(True)).when(enriched, miss_complete),
-    }).drop("_jk", "_use", "_hit", "_vs", "_oc")
+    }).drop("_jk", "_lot", "_use", "_hit", "_vs", "_oc")
 
 
 ROUTED_COLUMNS = ["partition", "offset", "route", "out_key", "activity_id", "domain",

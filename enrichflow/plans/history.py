@@ -32,7 +32,9 @@ def replay_history(records: DataFrame, decoded_verdicts: DataFrame, service,
     null unless the record is enriched.
     """
     usable = F.col("reason").isNull() & has_usable_domain(F.col("domain"))
-    lives = vds.verdict_intervals(decoded_verdicts).select(
+    # Of several records at one instant only the last has a life of its own.
+    lasts = F.col("valid_to").isNull() | (timefmt.to_millis(F.col("valid_to")) > timefmt.to_millis(F.col("valid_from")))
+    lives = vds.verdict_intervals(decoded_verdicts).where(lasts).select(
         F.col("key").alias("_key"), "is_verdict", F.col("suspect").alias("_logged"), "valid_from", "valid_to",
         timefmt.to_millis(F.col("valid_from")).alias("_since"))
     within = ((F.col("domain") == F.col("_key")) & (F.col("timestamp") >= F.col("valid_from"))

@@ -28,6 +28,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def small():
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")

@@ -1,11 +1,9 @@
 """Streams over a topic whose files hold offsets in any order."""
-import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from enrichflow.operators import service as svc
 from enrichflow.plans import catalog, enrich_job
 from enrichflow.sources.topics import read_table
@@ -13,8 +11,8 @@ from enrichflow.streaming import jobs
 
 
 @pytest.fixture(scope="module")
-def tables():
-    return os.path.join(data_root(), "sf0.001")
+def tables(small):
+    return small
 
 
 @pytest.fixture(scope="module")

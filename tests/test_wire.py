@@ -152,3 +152,22 @@ def test_unknown_fields_with_lenient_and_repeated_names(spark):
 def test_verdicts_of_the_wrong_kind_are_corrupt(spark, value):
     df = spark.createDataFrame([(value,)], "value string")
     assert wire.decode_verdict(df).first().kind == "corrupt"
+
+
+@pytest.mark.parametrize("value", [
+    '{"ACTIVITYID":"a"},"y":{}', "{'ACTIVITYID':'x'}", '{"ACTIVITYID":"a"}]} x', '{"ACTIVITYID":"a"}, {}', '{"ACTIVITYID":"a"},',
+    '[{"ACTIVITYID":"a"}]', ' , {"ACTIVITYID":"a"}', '{"ACTIVITYID":"a"}}'])
+def test_anything_but_one_whole_object_is_corrupt(spark, value):
+    df = spark.createDataFrame([(value,), (value.replace("ACTIVITYID", "domain"),)], "value string")
+    assert wire.decode_activity(df).first().corrupt
+    assert {r.kind for r in wire.decode_verdict(df).collect()} == {"corrupt"}
+
+
+@pytest.mark.parametrize("value,text", [
+    ('{"ROOMNUMBER":1.50}', "1.50"), ('{"X":[{"a":1}] ,"ROOMNUMBER" : -1E5 , "LOCATION":{"LATITUDE":2.50}}', "-1E5"),
+    ('{"ROOMNUMBER":"1.50","MESSAGE":"\\"ROOMNUMBER\\":7.10,"}', "1.50"), ('{"ROOMNUMBER":00.5}', None), ('{"ROOMNUMBER":12}', "12"),
+    (' {ROOMNUMBER:"} ]"}\n', "} ]")])
+def test_text_fields_keep_their_characters(spark, value, text):
+    row = wire.decode_activity(spark.createDataFrame([(value,)], "value string")).first()
+    assert row.room_number == text and row.corrupt == (text is None)
+    assert row.message in (None, '"ROOMNUMBER":7.10,')
