@@ -17,6 +17,8 @@ comes grouped by key out of an aggregate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +60,16 @@ def enrich_asof(activities: DataFrame, intervals: DataFrame,
             .withColumn("suspect", F.when(complete, F.coalesce("_isus", F.lit(False)))
                         .otherwise(F.lit(False)))
             .drop("_ikey", "_iver", "_isus", "_from", "_to"))
+
+
+def write_by_day(asof: DataFrame, path: str, days: list[str] | None = None) -> None:
+    """Write as-of results partitioned by the UTC day of their event time, replacing only days that occur.
+
+    ``days`` (yyyy-mm-dd) restricts a rerun to those days; all others stay as they are.
+    """
+    rows = asof.withColumn("day", F.to_date("event_time"))
+    if days is not None:
+        rows = rows.where(F.col("day").isin([date.fromisoformat(d) for d in days]))
+    # Even files, whatever a day's share of the rows.
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))

@@ -19,15 +19,15 @@ DEFAULT_TTL_MS = 86_400_000
 DEFAULT_SWEEP_PERIOD_MS = 1_800_000
 
 
-def decode_verdicts(envelope: DataFrame) -> DataFrame:
+def decode_verdicts(envelope: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per distinct (partition, offset) with ``kind``, ``domain``,
-    ``suspect``, ``stamp`` and ``record_time``. Extra envelope columns (such as a
-    log segment number) are kept."""
+    ``suspect``, ``stamp`` and ``record_time``, and the raw ``value`` if asked for. Extra
+    envelope columns (such as a log segment number) are kept."""
     extra = [c for c in envelope.columns
              if c not in ("key", "value", "partition", "offset", "timestamp")]
     decoded = wire.decode_verdict(distinct_records(envelope, extra))
     return decoded.select("partition", "offset", "key", "kind", "domain", "suspect", "stamp",
-                          F.col("timestamp").alias("record_time"), *extra)
+                          F.col("timestamp").alias("record_time"), *extra, *(["value"] if keep_value else []))
 
 
 def _order_key(order_cols: tuple[str, ...]) -> Column:

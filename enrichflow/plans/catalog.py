@@ -127,7 +127,9 @@ def decode_verdict(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_verdict_log(spark: SparkSession, tables: str) -> DataFrame:
-    return decode_verdict(spark, tables).where(F.col("kind") != F.lit(wire.KIND_CORRUPT))
+    """The typed verdict history, as written; corrupt records go to quarantine beside it."""
+    return maintenance.ingest_verdicts(verdict_envelope(spark, tables), new_work_dir(spark, "verdict-history"), 0).select(
+        "partition", "offset", "key", "kind", "domain", "suspect", "stamp", "record_time")
 
 
 def latest_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,13 +171,16 @@ def writeback_partitions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compact_verdict_log(spark: SparkSession, tables: str) -> DataFrame:
-    return maintenance.compact(decoded_verdicts(spark, tables)).select(
-        *maintenance.SNAPSHOT_COLUMNS)
+    """The live verdicts, from a snapshot written as a new version of the log."""
+    path = maintenance.write_snapshot(live_verdicts(spark, tables), new_work_dir(spark, "snapshots"), 1)
+    return vds.decode_verdicts(read_topic(spark, path)).select(*maintenance.SNAPSHOT_COLUMNS)
 
 
 def merge_verdict_writebacks(spark: SparkSession, tables: str) -> DataFrame:
-    snapshot = compact_verdict_log(spark, tables)
-    return maintenance.merge_writebacks(snapshot, resolve_missing_domains(spark, tables))
+    """The snapshot after one batch's fresh verdicts were merged into it."""
+    run = _run_job(spark, tables)
+    return maintenance.merge_batch(spark, verdict_envelope(spark, tables), spark.read.parquet(run["lookups"]),
+                                   new_work_dir(spark, "merged"), 0)
 
 
 # ---------------------------------------------------------------- routing and joins
@@ -225,8 +230,12 @@ def _asof(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def enrich_asof(spark: SparkSession, tables: str) -> DataFrame:
-    return _asof(spark, tables).select(
-        "partition", "offset", "event_time", "domain", "suspect", "lookup_complete")
+    """Each activity with the verdict of its time, from output written by UTC day."""
+    columns = ["partition", "offset", "event_time", "domain", "suspect", "lookup_complete"]
+    path = new_work_dir(spark, "asof")
+    lookup.write_by_day(_asof(spark, tables).select(columns), path)
+    return spark.read.schema("partition int, offset long, event_time timestamp, domain string, suspect boolean, "
+                             "lookup_complete boolean, day date").parquet(path).select(columns)
 
 
 def cache_hit_ratio_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -289,45 +298,52 @@ ROUTING_INPUT = ("key", "timestamp", "activity_id", "domain")
 
 
 def _routed(spark: SparkSession, tables: str, options: enrich_job.EnrichOptions,
-            columns: tuple[str, ...] = ROUTING_INPUT) -> tuple[DataFrame, DataFrame]:
+            columns: tuple[str, ...] = ROUTING_INPUT) -> DataFrame:
     recs = records(spark, tables, *columns).withColumn("value", F.lit(None).cast("string"))
     live = enrich_job.live_cache(decoded_verdicts(spark, tables), options)
-    lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables),
-                                      request_templates(spark, tables), options)
-    return enrich_job.route_records(recs, live, lookups, options), lookups
+    lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables), request_templates(spark, tables), options)
+    return enrich_job.route_records(recs, live, lookups, options)
+
+
+def _run_job(spark: SparkSession, tables: str, options: enrich_job.EnrichOptions = enrich_job.EnrichOptions()) -> dict[str, str]:
+    """Run the job as one batch that writes all its outputs; returns where they are."""
+    ensure_utc(spark)
+    return enrich_job.run_batch(spark, activity_envelope(spark, tables), table_path(tables, "verdict_log"), reply_service(spark, tables),
+                                request_templates(spark, tables), new_work_dir(spark, "enrich"), 0, options)
+
+
+def _written_records(spark: SparkSession, tables: str, options: enrich_job.EnrichOptions = enrich_job.EnrichOptions()) -> DataFrame:
+    return spark.read.parquet(_run_job(spark, tables, options)["records"]).withColumnRenamed("key", "out_key")
 
 
 def enrich_activities(spark: SparkSession, tables: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions())
-    return routed.select(*enrich_job.ROUTED_COLUMNS)
+    """Every record with its route, from the outputs that the job wrote."""
+    return _written_records(spark, tables).select(*enrich_job.ROUTED_COLUMNS)
 
 
 def enrich_activities_placeholder(spark: SparkSession, tables: str) -> DataFrame:
+    """The same, where an activity that caused a lookup goes out incomplete."""
     opts = enrich_job.EnrichOptions(on_miss=enrich_job.ON_MISS_PLACEHOLDER)
-    routed, _ = _routed(spark, tables, opts)
-    return routed.select(*enrich_job.ROUTED_COLUMNS)
+    return _written_records(spark, tables, opts).select(*enrich_job.ROUTED_COLUMNS)
 
 
 def enrich_activities_retry_errors(spark: SparkSession, tables: str) -> DataFrame:
-    opts = enrich_job.EnrichOptions(http_errors="retry")
-    routed, _ = _routed(spark, tables, opts)
-    return routed.select(*enrich_job.ROUTED_COLUMNS)
+    """The same, where HTTP errors are failures to retry."""
+    return _written_records(spark, tables, enrich_job.EnrichOptions(http_errors="retry")).select(*enrich_job.ROUTED_COLUMNS)
 
 
 def resolve_missing_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """What the service said of each domain that the live cache lacks; asked once, then stored."""
     opts = enrich_job.EnrichOptions()
     recs = records(spark, tables, "domain")
     live = enrich_job.live_cache(decoded_verdicts(spark, tables), opts)
-    lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables),
-                                      request_templates(spark, tables), opts)
-    return lookups.select("domain", "misses", "request", "outcome", "suspect", "stamp")
+    lookups = enrich_job.lookup_stage(recs, live, reply_service(spark, tables), request_templates(spark, tables), opts)
+    return sinks.materialize(spark, lookups.select("domain", "misses", "request", "outcome", "suspect", "stamp"), "lookups")
 
 
 def _sink_rows(spark: SparkSession, tables: str, route: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions(), ("key", "timestamp", *ACTIVITY_COLUMNS))
-    out = enrich_job.sink_records(routed.where(F.col("route") == F.lit(route)))
-    return out.select("partition", "offset", F.col("key").alias("out_key"),
-                      F.col("value").alias("json"))
+    return (_written_records(spark, tables).where(F.col("route") == F.lit(route))
+            .select("partition", "offset", "out_key", F.col("value").alias("json")))
 
 
 def enriched_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -343,17 +359,17 @@ def retry_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def route_counts(spark: SparkSession, tables: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions())
+    routed = _routed(spark, tables, enrich_job.EnrichOptions())
     return enrich_job.route_counts(routed)
 
 
 def route_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions())
+    routed = _routed(spark, tables, enrich_job.EnrichOptions())
     return reports.route_counts_daily(routed)
 
 
 def enriched_throughput(spark: SparkSession, tables: str) -> DataFrame:
-    routed, _ = _routed(spark, tables, enrich_job.EnrichOptions())
+    routed = _routed(spark, tables, enrich_job.EnrichOptions())
     return reports.enriched_throughput(routed)
 
 

@@ -21,6 +21,7 @@ spread by offset. Every output is written to its own
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,34 +182,45 @@ def writeback_records(lookups: DataFrame, log: DataFrame, now: str) -> DataFrame
         "partition", "offset", F.to_timestamp(F.lit(now)).alias("timestamp"))
 
 
-def read_verdict_log(spark: SparkSession, base_log: str, writeback_root: str | None,
-                     before_batch: int | None) -> tuple[DataFrame, tuple[str, ...]]:
-    """The base verdict log plus write-backs of earlier batches, and the columns
-    that order its records (segment, offset).
+#: A verdict log: a folder of Parquet files, or a function that reads the topic as a batch.
+VerdictLog = str | Callable[[SparkSession], DataFrame]
 
-    Each batch stores how far the log reached when it ran. Its write-backs rank after
-    those records and before all that the log received later, so the newest verdict wins.
+_RECORD = ["key", "kind", "domain", "suspect", "stamp", "record_time", "partition", "offset"]
+
+
+def log_tail(spark: SparkSession, verdict_log: VerdictLog, out_root: str, before_batch: int | None = None) -> DataFrame:
+    """The decoded records that the verdict log received since the batch before.
+
+    Each batch stores how far it read every partition, so only later offsets are read and decoded.
+    """
+    log = verdict_log(spark) if callable(verdict_log) else read_topic(spark, verdict_log)
+    reached = sinks.last_version(spark, out_root, "_log_reached", before_batch)
+    if reached is not None:
+        ends = reached.select("partition", "max_offset").collect()  # as many as the topic has partitions
+        new = ~F.col("partition").isin([r["partition"] for r in ends])
+        for r in ends:
+            new = new | ((F.col("partition") == r["partition"]) & (F.col("offset") > r["max_offset"]))
+        log = log.where(new)
+    return vds.decode_verdicts(log)
+
+
+def newest_records(spark: SparkSession, tail: DataFrame, out_root: str, before_batch: int | None = None) -> DataFrame:
+    """The newest record per key, deletes included, of all that was logged or learned so far.
+
+    The write-backs of a batch rank after what the log held when it ran, and before ``tail``.
     """
-    order = ("segment", "offset")
-    base = read_topic(spark, base_log)
-    wb = reached = None
-    if writeback_root is not None:
-        wb = sinks.read_output(spark, writeback_root, "verdict_writeback", before_batch)
-        reached = sinks.read_output(spark, writeback_root, "_log_reached", before_batch)
-    if wb is None or reached is None:
-        return base.withColumn("segment", F.lit(0).cast("long")), order
-    known = reached.groupBy("partition").agg(F.collect_list(F.struct("max_offset", "batch")).alias("_known"))
-    first_batch = F.array_min(F.transform(F.filter("_known", lambda k: k["max_offset"] >= F.col("offset")),
-                                          lambda k: k["batch"].cast("long")))
-    last = F.lit((1 << 40) if before_batch is None else int(before_batch)).cast("long")
-    base = (base.join(known, "partition", "left")
-            .withColumn("segment", 2 * F.coalesce(first_batch, last)).drop("_known"))
-    wb = wb.select("key", "value", "partition", "offset", "timestamp",
-                   (2 * F.col("batch").cast("long") + 1).alias("segment"))
-    return base.unionByName(wb), order
-
-
-def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, service,
+    rows = tail.where(F.col("kind") != F.lit(wire.KIND_CORRUPT)).select(*_RECORD, F.lit(2).alias("rank"))
+    stored = sinks.last_version(spark, out_root, "_verdicts", before_batch)
+    learned = sinks.last_version(spark, out_root, "verdict_writeback", before_batch)
+    if stored is not None:
+        rows = rows.union(stored.select(*_RECORD, F.lit(0)))
+    if learned is not None:
+        rows = rows.union(vds.decode_verdicts(learned).select(*_RECORD, F.lit(1)))
+    return (rows.groupBy("key").agg(F.max_by(F.struct(*_RECORD[1:]), F.struct("rank", "offset")).alias("r"))
+            .select("key", "r.*"))
+
+
+def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLog, service,
               templates: DataFrame, out_root: str, batch_id: int,
               options: EnrichOptions = EnrichOptions(),
               carried: DataFrame | None = None,
@@ -220,7 +232,8 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     parsed once), ``lookups`` (service results, the only place the service is
     called), ``records`` (all outputs, one folder per route), ``verdict_writeback``
     (new verdict-log records), ``counts`` and ``_partition_time`` (state carried
-    to the next micro-batch). Rerunning a batch id replaces what it wrote.
+    to the next micro-batch), and in ``_verdicts`` and ``_log_reached`` the newest verdict record
+    per key and how far the log was read. Rerunning a batch id replaces what it wrote.
     ``known_times`` (partition, offset, event_time) holds the times that undated records
     got in an earlier batch, for records that come back.
     """
@@ -236,11 +249,11 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     paths["stage"] = sinks.write_batch(stage, out_root, "_stage", batch_id)
     records = acts.apply_partition_time(spark.read.parquet(paths["stage"]), carried)
 
-    log, order = read_verdict_log(spark, verdict_log, out_root, batch_id)
-    live = live_cache(vds.decode_verdicts(log), options, order)
-
-    reached = read_topic(spark, verdict_log).groupBy("partition").agg(F.max("offset").alias("max_offset"))
-    paths["log_reached"] = sinks.write_batch(reached, out_root, "_log_reached", batch_id)
+    tail = log_tail(spark, verdict_log, out_root, batch_id)
+    tail = spark.read.parquet(sinks.write_batch(tail, out_root, "_log_tail", batch_id))
+    newest = newest_records(spark, tail, out_root, batch_id)
+    newest = spark.read.parquet(sinks.write_batch(newest, out_root, "_verdicts", batch_id))
+    live = vds.expire_verdicts(newest.where(F.col("kind") == F.lit(wire.KIND_VERDICT)), options.now, options.ttl_ms, options.sweep_period_ms)
 
     lookups = lookup_stage(records, live, service, templates, options)
     paths["lookups"] = sinks.write_batch(lookups, out_root, "lookups", batch_id)
@@ -252,8 +265,16 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: str, serv
     paths["records"] = path
     written = spark.read.parquet(path)
 
-    paths["verdict_writeback"] = sinks.write_batch(
-        writeback_records(lookups, log, options.now), out_root, "verdict_writeback", batch_id)
+    # How far the log was read, and the last offset taken in each partition, write-backs included.
+    ends = tail.select("partition", F.col("offset").alias("max_offset"), F.col("offset").alias("last_offset"))
+    before = sinks.last_version(spark, out_root, "_log_reached", batch_id)
+    ends = ends if before is None else ends.union(before.select(ends.columns))
+    taken = newest.select("key", "partition", "offset").union(ends.groupBy("partition").agg(F.max("last_offset").alias("offset"))
+                                                              .select(F.lit(None).cast("string"), "partition", "offset"))
+    paths["verdict_writeback"] = sinks.write_batch(writeback_records(lookups, taken, options.now), out_root, "verdict_writeback", batch_id)
+    ends = ends.union(spark.read.parquet(paths["verdict_writeback"]).select("partition", F.lit(-1).cast("long"), "offset"))
+    sinks.write_batch(ends.groupBy("partition").agg(F.max("max_offset").alias("max_offset"), F.max("last_offset").alias("last_offset")),
+                      out_root, "_log_reached", batch_id)
     paths["counts"] = sinks.write_batch(route_counts(written), out_root, "counts", batch_id)
     paths["partition_time"] = sinks.write_batch(
         acts.partition_time_state(records, carried), out_root, "_partition_time", batch_id)

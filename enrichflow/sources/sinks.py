@@ -7,6 +7,8 @@ Kafka targets are supported through Spark's Kafka sink (at-least-once).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,34 @@ def read_output(spark: SparkSession, root: str, output: str,
     return df
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop sees them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def last_version(spark: SparkSession, root: str, output: str, before_batch: int | None = None) -> DataFrame | None:
+    """The newest batch of an output (optionally only earlier batches), for tables that each batch writes anew.
+
+    Only folder names are looked at to find it, so the cost doesn't grow with the batches' content.
+    """
+    path, files = _folder(spark, f"{root.rstrip('/')}/{output}")
+    if not files.exists(path):
+        return None
+    names = [entry.getPath().getName() for entry in files.listStatus(path)]
+    batches = [int(name[6:]) for name in names if name.startswith("batch=")]
+    batches = [b for b in batches if before_batch is None or b < before_batch]
+    return spark.read.parquet(batch_path(root, output, max(batches))) if batches else None
+
+
+def remove_batch(spark: SparkSession, root: str, output: str, batch_id: int) -> None:
+    """Remove one batch of an output, which the caller must have written itself."""
+    path, files = _folder(spark, batch_path(root, output, batch_id))
+    files.delete(path, True)
+
+
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write ``key``/``value`` string columns to a Kafka topic."""
+    """Write ``key``/``value`` string columns to a Kafka topic (at least once)."""
     (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
        .write.format("kafka")
        .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -47,6 +75,14 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
        .save())
 
 
+def kafka_publisher(bootstrap_servers: str, topics: dict[str, str]) -> Callable[[str, DataFrame], None]:
+    """A function that writes the records of each output named in ``topics`` to its Kafka topic."""
+    def publish(output: str, records: DataFrame) -> None:
+        if output in topics:
+            write_kafka(records, bootstrap_servers, topics[output])
+    return publish
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 

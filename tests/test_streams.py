@@ -1,11 +1,14 @@
 """Streams over a topic whose files hold offsets in any order."""
 from collections import Counter
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from enrichflow.operators import service as svc
-from enrichflow.plans import catalog, enrich_job
+from enrichflow.operators import lookup
+from enrichflow.plans import catalog, enrich_job, maintenance
 from enrichflow.sources.topics import read_table
 from enrichflow.streaming import jobs
 
@@ -69,3 +72,73 @@ def test_requests_need_their_template_and_any_number_can_be_rendered(spark):
     assert len(rows) == 3000 and {r.request for r in rows} == {'{"d":"a.example"}', '{"d":"q\\".example"}'}
     with pytest.raises(ValueError, match="template 9999"):
         svc.with_request(domains, many, 9999)
+
+
+def test_the_cache_answers_alike_for_any_order_of_files(spark, tables, topic, workdir):
+    service = svc.ReplyTableService(read_table(spark, tables, "lookup_replies"))
+    shuffled = jobs.cache_stream(spark, topic, service, workdir)
+    again = jobs.cache_stream(spark, topic, service, workdir)  # finds nothing new
+    whole = jobs.read_through_cache_stream(spark, tables)
+    rows = Counter(whole.collect())
+    assert Counter(shuffled.collect()) == Counter(again.collect()) == rows and {r.hit for r in rows} == {True, False}
+    # Entries go at sweeps without any new input.
+    last = max(r.arrived_at for r in rows)
+    held = [jobs.cache_entries(spark, workdir, (last + timedelta(minutes=m)).strftime("%Y-%m-%dT%H:%M:%SZ")).count() for m in (0, 240)]
+    assert held[0] > held[1] == 0
+
+
+def test_answers_follow_a_plain_loop(spark, tables):
+    found = jobs.read_through_cache_stream(spark, tables).collect()
+    outcomes = {r.domain: r for r in svc.resolve_and_classify(
+        spark.createDataFrame([(d,) for d in {r.domain for r in found}], "domain string"), catalog.reply_service(spark, tables)).collect()}
+    expires = {}
+    for r in sorted(found, key=lambda r: (r.arrived_at, r.partition, r.offset)):
+        now, reply = round(r.arrived_at.timestamp() * 1000), outcomes[r.domain]
+        hit = now < expires.get(r.domain, 0)
+        if not hit and reply.outcome == "OK":
+            expires[r.domain] = -(-(now + 3_600_000) // 1_800_000) * 1_800_000
+        assert (r.hit, r.outcome, r.suspect) == (hit, None if hit else reply.outcome, reply.suspect)
+
+
+def test_verdicts_expire_between_batches_and_outputs_are_published(spark, workdir):
+    envelope = "key string, value string, partition int, offset long, timestamp timestamp"
+    visit = lambda at: spark.createDataFrame([(None, '{"ACTIVITYID":"v","DOMAIN":"a.example","DATE":"2026-03-04T09:30:15Z"}', 0, at, None),
+                                              (None, '{"ACTIVITYID":"w","DOMAIN":" "}', 0, at + 1, None)], envelope)
+    asked, published = [], []
+
+    def read_log(session):  # stands for a topic reader, which gets no path
+        asked.append(1)
+        return session.createDataFrame([], envelope)
+
+    service = svc.ReplyTableService(spark.createDataFrame([("a.example", 200, "{}", None)], "domain string, status int, body string, error string"))
+    times = iter(["2026-03-04T10:00:00Z", "2026-03-04T10:40:00Z", "2026-03-04T11:30:00Z"])
+    body = jobs.EnrichMicroBatch(read_log, service, spark.createDataFrame([(1, "%DOMAIN%")], "template_id long, body string"), workdir,
+                                 enrich_job.EnrichOptions(ttl_ms=3_600_000), lambda: next(times),
+                                 lambda output, rows: published.append((output, rows.count())))
+    hits = []
+    for batch_id, at in [(0, 0), (1, 10), (1, 10), (2, 20)]:  # the second batch runs twice
+        body(visit(at), batch_id)
+        row = spark.read.parquet(f"{workdir}/records/batch={batch_id}").where("activity_id = 'v'").first()
+        hits.append(row.hit)
+    assert hits == [False, True, True, False] and len(asked) == 4
+    assert published[:5] == [("quarantine", 0), ("dlq", 1), ("enriched", 1), ("retry", 0), ("verdicts", 1)]
+    assert not list(Path(workdir, "_verdicts").glob("batch=0")) and list(Path(workdir, "_verdicts").glob("batch=1"))
+
+
+def test_a_snapshot_holds_learned_verdicts(spark, tables, workdir):
+    log = f"{tables}/verdict_log.parquet"
+    paths = enrich_job.run_batch(spark, catalog.activity_envelope(spark, tables), log, catalog.reply_service(spark, tables),
+                                 read_table(spark, tables, "request_templates"), workdir, 0)
+    learned = {r.key for r in spark.read.parquet(paths["verdict_writeback"]).collect()}
+    newest = maintenance.learned_and_logged(spark, log, workdir)
+    path = maintenance.write_snapshot(newest, f"{workdir}/snapshots", 1, ttl_ms=None)
+    logged = {r.key for r in catalog.latest_verdicts(spark, tables).collect()}
+    assert learned and {r.key for r in spark.read.parquet(path).collect()} == learned | logged
+
+
+def test_rerunning_a_day_replaces_that_day_only(spark, workdir):
+    at = lambda day, s: (0, day, datetime(2026, 3, day, 12), "a.example", s, True)
+    schema = "partition int, offset long, event_time timestamp, domain string, suspect boolean, lookup_complete boolean"
+    lookup.write_by_day(spark.createDataFrame([at(1, False), at(2, False), at(3, False)], schema), workdir)
+    lookup.write_by_day(spark.createDataFrame([at(1, True), at(2, True)], schema), workdir, ["2026-03-02"])
+    assert sorted((r.offset, r.suspect) for r in spark.read.parquet(workdir).collect()) == [(1, False), (2, True), (3, False)]
