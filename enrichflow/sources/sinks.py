@@ -7,7 +7,9 @@ Kafka targets are supported through Spark's Kafka sink (at-least-once).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,13 +85,39 @@ def kafka_publisher(bootstrap_servers: str, topics: dict[str, str]) -> Callable[
     return publish
 
 
-def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[list[str]]:
+    """Folders that :func:`materialize` makes inside the block are removed at its end."""
+    made: list[str] = []
+    token = _scopes.set((*_scopes.get(), made))
+    try:
+        yield made
+    finally:
+        _scopes.reset(token)
+        for name in made:
+            path, files = _folder(spark, name)
+            files.delete(path, True)
+
+
+_INNERMOST: list[str] = []
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str, scope: list[str] | None = _INNERMOST) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 
     Cuts the lineage: every later use reads the written columns instead of
     recomputing the plan (and survives the loss of executors that computed it).
+    The folder goes with the innermost :func:`scratch` block, with that of ``scope``, or,
+    without either or with None, it stays.
     """
     from enrichflow.session import new_work_dir
     path = new_work_dir(spark, purpose)
+    if scope is _INNERMOST:
+        scope = _scopes.get()[-1] if _scopes.get() else None
+    if scope is not None:
+        scope.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
