@@ -13,11 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.sources.sinks import materialize
+
 SPACES = r"[\x20\x09-\x0D]+"
 #: Buckets for hashed n-grams; their weights are the only thing that returns to the driver.
 BUCKETS = 10_000
 #: Added to observed and expected counts: buckets with little evidence weigh next to nothing.
 PSEUDO_COUNT = 20.0
+#: Each gives another order of the hashes, whose smallest is a sign of the text.
+_SIGNS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x7F4A7C159E3779B9)
 #: Mean log-ratio below which a document is unlike the trusted ones.
 THRESHOLD = -0.08
 
@@ -45,8 +49,7 @@ def _ngrams(hashes: Column) -> Column:
 
 def _repeated_words(hashes: Column) -> Column:
     """Words that lie in a window of five words which the text holds twice or more."""
-    windows = _let(hashes, lambda h: F.transform(_from(h, 5), lambda x, i: F.xxhash64(
-        F.get(h, i), F.get(h, i + 1), F.get(h, i + 2), F.get(h, i + 3), x)))
+    windows = _windows(hashes)
 
     def covered(w: Column) -> Column:
         order = F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
@@ -60,20 +63,43 @@ def _repeated_words(hashes: Column) -> Column:
     return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))
 
 
+def _windows(hashes: Column) -> Column:
+    """A hash of each five words in a row."""
+    return _let(hashes, lambda h: F.transform(_from(h, 5), lambda x, i: F.xxhash64(
+        F.get(h, i), F.get(h, i + 1), F.get(h, i + 2), F.get(h, i + 3), x)))
+
+
+def _shares(texts: DataFrame) -> DataFrame:
+    """(id, trusted, share): how much each text counts, in millionths, so that near copies count about once together.
+
+    texts has id, trusted and ``signs``, four min-hashes of the text's word windows. The most texts
+    that have one of its signs in common are taken for its near copies.
+    """
+    signs = texts.select("id", F.posexplode("signs").alias("k", "sign"))
+    common = materialize(texts.sparkSession, signs.groupBy("k", "sign").agg(F.count("*").alias("alike")).where("alike > 1"), "common-signs")
+    alike = signs.join(common, ["k", "sign"]).groupBy("id").agg(F.max("alike").alias("alike"))
+    return texts.join(alike, "id", "left").select("id", "trusted", F.expr("1000000 div coalesce(alike, 1)").alias("share"))
+
+
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Each bucket's log-ratio of trusted to all texts, counted over all of both.
 
     docs has id and text, trusted has the ids of trusted documents. Without any, all weigh 0.
-    Copies of a text count once, and as trusted if any of them is: else a text with many copies
-    would make its own n-grams look untypical of trusted documents.
+    Copies of a text count once, and as trusted if any of them is; near copies count about once
+    together. Else a text with many copies would make its own n-grams look untypical of trusted
+    documents.
     """
     marks = trusted.select("id", F.lit(1).alias("trusted")).distinct()
     # Only ids and digests are grouped; the texts themselves are shuffled once, for the second join.
-    texts = (docs.select("id", F.md5("text").alias("digest")).join(marks, "id", "left")
-             .groupBy("digest").agg(F.min("id").alias("id"), F.max("trusted").alias("trusted")))
-    marked = docs.join(texts.select("id", "trusted").hint("shuffle_hash"), "id")
-    counts = (hashed_words(marked).select("trusted", F.explode(_ngrams(F.col("hashes"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect())
+    sign = lambda w, order: F.array_min(F.transform(w, lambda x: x.bitwiseXOR(F.lit(order))))
+    signs = _let(_windows(F.col("hashes")), lambda w: F.when(F.size(w) > 0, F.array(*[sign(w, order) for order in _SIGNS])))
+    digests = hashed_words(docs).select("id", F.md5("text").alias("digest"), signs.alias("signs"))
+    texts = materialize(docs.sparkSession, digests.join(marks, "id", "left").groupBy("digest").agg(
+        F.min(F.struct("id", "signs")).alias("first"), F.max("trusted").alias("trusted")).select("first.*", "trusted"), "texts")
+    marked = docs.join(_shares(texts).hint("shuffle_hash"), "id")
+    counts = (hashed_words(marked).select("trusted", "share", F.explode(_ngrams(F.col("hashes"))).alias("bucket"))
+              .groupBy("bucket").agg((F.sum("share") / 1_000_000).alias("n"), (F.sum(F.col("share") * F.col("trusted")) / 1_000_000).alias("t"))
+              .na.fill(0.0).collect())
     every, target = sum(r.n for r in counts), sum(r.t for r in counts)
     weights = [0.0] * BUCKETS
     if target:

@@ -56,3 +56,17 @@ def test_copies_of_a_text_change_no_score(spark, docs):
 def test_the_plan_has_no_python(docs):
     plan = judge(docs, docs.select("doc_id"))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_near_copies_of_a_clean_text_change_little(spark, docs):
+    docs, trusted = docs.select("doc_id", "text"), docs.where("doc_id % 2 = 0").select("doc_id")
+    text = "on the first clear day of spring all of us walked along the old river road to see the boats come home"
+
+    def scores(copies):
+        edited = F.concat(F.lit(text + " "), F.col("id").cast("string"))
+        added = spark.range(10_000, 10_000 + copies).select("id", edited)
+        return [r for r in judge(docs.union(added), trusted).where("doc_id >= 10000").collect()]
+
+    (alone,), many = scores(1), scores(5000)
+    assert alone.kept and len(many) == 5000 and all(r.kept for r in many)
+    assert all(abs(r.score - alone.score) < 0.05 for r in many)
