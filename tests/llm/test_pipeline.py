@@ -1,5 +1,6 @@
 """The corpus pipeline: every stage's decisions take effect on the next one's input."""
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -39,3 +40,21 @@ def test_without_known_languages_texts_stay(spark, docs, texts):
         kept = corpus_pipeline.keep_written_languages(spark, given, "")
         assert kept.columns == given.columns
         assert {r.doc_id: r.lang for r in kept.collect()} == {r.doc_id: r.lang for r in given.collect() if r.doc_id in written}
+
+
+def test_other_columns_and_empty_tables_pass(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    jobs.read(spark, source, "labels").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = jobs.read(spark, source, "documents")
+    clashing = docs.withColumns({c: F.lit("other") for c in ("score", "left_text", "kept", "component_id", "lang_pred")})
+    clashing.write.parquet(str(tmp_path / "documents.parquet"))
+    before = {p.name for p in Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).iterdir()}
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() > 0.5 * docs.count()
+    # Only the result stays.
+    after = {p.name for p in Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).iterdir()}
+    assert [name.split("-")[0] for name in after - before] == ["packing"]
+    none = str(tmp_path / "none")
+    jobs.read(spark, source, "labels").write.parquet(f"{none}/labels.parquet")
+    clashing.limit(0).write.parquet(f"{none}/documents.parquet")
+    assert corpus_pipeline.run(spark, none).collect() == []
