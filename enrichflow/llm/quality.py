@@ -20,8 +20,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 10_000
 #: Added to observed and expected counts: buckets with little evidence weigh next to nothing.
 PSEUDO_COUNT = 20.0
-#: Each gives another order of the hashes, whose smallest is a sign of the text.
-_SIGNS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x7F4A7C159E3779B9)
+#: Smallest hashes of a text's word windows by which its near copies are found.
+_SIGNS = 4
 #: Mean log-ratio below which a document is unlike the trusted ones.
 THRESHOLD = -0.08
 
@@ -72,12 +72,12 @@ def _windows(hashes: Column) -> Column:
 def _shares(texts: DataFrame) -> DataFrame:
     """(id, trusted, share): how much each text counts, in millionths, so that near copies count about once together.
 
-    texts has id, trusted and ``signs``, four min-hashes of the text's word windows. The most texts
-    that have one of its signs in common are taken for its near copies.
+    texts has id, trusted and ``signs``, the smallest hashes of the text's word windows. The most
+    texts that have one of its signs in common are taken for its near copies.
     """
-    signs = texts.select("id", F.posexplode("signs").alias("k", "sign"))
-    common = materialize(texts.sparkSession, signs.groupBy("k", "sign").agg(F.count("*").alias("alike")).where("alike > 1"), "common-signs")
-    alike = signs.join(common, ["k", "sign"]).groupBy("id").agg(F.max("alike").alias("alike"))
+    signs = texts.select("id", F.explode(F.array_distinct("signs")).alias("sign"))
+    common = materialize(texts.sparkSession, signs.groupBy("sign").agg(F.count("*").alias("alike")).where("alike > 1"), "common-signs")
+    alike = signs.join(common, "sign").groupBy("id").agg(F.max("alike").alias("alike"))
     return texts.join(alike, "id", "left").select("id", "trusted", F.expr("1000000 div coalesce(alike, 1)").alias("share"))
 
 
@@ -91,8 +91,7 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     marks = trusted.select("id", F.lit(1).alias("trusted")).distinct()
     # Only ids and digests are grouped; the texts themselves are shuffled once, for the second join.
-    sign = lambda w, order: F.array_min(F.transform(w, lambda x: x.bitwiseXOR(F.lit(order))))
-    signs = _let(_windows(F.col("hashes")), lambda w: F.when(F.size(w) > 0, F.array(*[sign(w, order) for order in _SIGNS])))
+    signs = F.slice(F.sort_array(_windows(F.col("hashes"))), 1, _SIGNS)
     digests = hashed_words(docs).select("id", F.md5("text").alias("digest"), signs.alias("signs"))
     texts = materialize(docs.sparkSession, digests.join(marks, "id", "left").groupBy("digest").agg(
         F.min(F.struct("id", "signs")).alias("first"), F.max("trusted").alias("trusted")).select("first.*", "trusted"), "texts")
