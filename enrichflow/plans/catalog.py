@@ -18,7 +18,7 @@ from enrichflow.operators import activities as acts
 from enrichflow.operators import cache_replay, lookup, routing
 from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
-from enrichflow.plans import enrich_job, history, maintenance, reports
+from enrichflow.plans import enrich_job, history, incidents, maintenance, reports, ttl_tradeoff
 from enrichflow.schemas import ACTIVITY_COLUMNS, ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_RETRY
 from enrichflow.session import ensure_utc, new_work_dir
 from enrichflow.sources import sinks
@@ -219,14 +219,14 @@ def decode_enriched(spark: SparkSession, tables: str) -> DataFrame:
         "partition", "offset", "activity_id", "domain", "suspect", "lookup_complete")
 
 
-def _valid_timed(spark: SparkSession, tables: str) -> DataFrame:
-    r = records(spark, tables, "activity_id", "user_id", "domain")
+def _valid_timed(spark: SparkSession, tables: str, *more: str) -> DataFrame:
+    r = records(spark, tables, "activity_id", "user_id", "domain", *more)
     return r.where(~F.col("corrupt") & F.col("has_time") & has_usable_domain(F.col("domain")))
 
 
-def _asof(spark: SparkSession, tables: str) -> DataFrame:
+def _asof(spark: SparkSession, tables: str, *more: str) -> DataFrame:
     intervals = vds.verdict_intervals(decoded_verdicts(spark, tables))
-    return lookup.enrich_asof(_valid_timed(spark, tables), intervals)
+    return lookup.enrich_asof(_valid_timed(spark, tables, *more), intervals)
 
 
 def enrich_asof(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,6 +250,11 @@ def suspect_activity_per_user(spark: SparkSession, tables: str) -> DataFrame:
     return reports.suspect_activity_per_user(_asof(spark, tables))
 
 
+def suspect_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's visits to suspect domains as incidents, with contacts and where they came from."""
+    return incidents.suspect_incidents(_asof(spark, tables, "cn", "email", "room_number"))
+
+
 def late_suspect_activities(spark: SparkSession, tables: str) -> DataFrame:
     """Activities whose domain was declared suspect only after they had passed."""
     return reports.late_suspect_activities(_asof(spark, tables), decoded_verdicts(spark, tables),
@@ -394,6 +399,26 @@ def enrich_history(spark: SparkSession, tables: str) -> DataFrame:
                                   reply_service(spark, tables))
 
 
+#: The nights for which a snapshot of the cache is kept.
+FIRST_NIGHT, LAST_NIGHT = "2026-03-02", "2026-03-29"
+
+
+def nightly_cache_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """The cache of :func:`enrich_history` as it stands each night, as written."""
+    path = new_work_dir(spark, "cache-snapshots")
+    found = history.cache_snapshots(records(spark, tables, "timestamp", "domain"), decoded_verdicts(spark, tables),
+                                    reply_service(spark, tables), FIRST_NIGHT, LAST_NIGHT)
+    history.write_snapshots(found, path, FIRST_NIGHT, LAST_NIGHT)
+    return (spark.read.schema("snapshot_at timestamp, domain string, suspect boolean, source string, set_at timestamp, "
+                              "expires_at timestamp, night date").parquet(path).drop("night"))
+
+
+def cache_ttl_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Service calls, outdated answers and peak load of the cache under several times-to-live."""
+    visits = routing.valid_domain_rows(_decoded(spark, tables)).select("domain", "partition", "offset", "timestamp")
+    return ttl_tradeoff.cache_ttl_tradeoff(visits, vds.verdict_periods(decoded_verdicts(spark, tables)))
+
+
 def service_calls_per_domain(spark: SparkSession, tables: str) -> DataFrame:
     return reports.service_calls_per_domain(_replay(spark, tables))
 
