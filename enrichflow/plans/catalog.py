@@ -18,7 +18,7 @@ from enrichflow.operators import activities as acts
 from enrichflow.operators import cache_replay, lookup, routing
 from enrichflow.operators import service as svc
 from enrichflow.operators import verdicts as vds
-from enrichflow.plans import enrich_job, history, incidents, maintenance, reports, ttl_tradeoff
+from enrichflow.plans import enrich_job, history, incidents, maintenance, repair, reports, ttl_tradeoff
 from enrichflow.schemas import ACTIVITY_COLUMNS, ROUTE_DLQ, ROUTE_ENRICHED, ROUTE_RETRY
 from enrichflow.session import ensure_utc, new_work_dir
 from enrichflow.sources import sinks
@@ -363,6 +363,13 @@ def retry_records(spark: SparkSession, tables: str) -> DataFrame:
     return _sink_rows(spark, tables, ROUTE_RETRY)
 
 
+def reprocess_rejected_activities(spark: SparkSession, tables: str) -> DataFrame:
+    """Dead letters and quarantined records, mended where possible and enriched after all."""
+    written = spark.read.parquet(_run_job(spark, tables)["records"])
+    return repair.reprocess_rejected(spark, activity_envelope(spark, tables), written, verdict_envelope(spark, tables),
+                                     reply_service(spark, tables), request_templates(spark, tables), new_work_dir(spark, "repair"))
+
+
 def route_counts(spark: SparkSession, tables: str) -> DataFrame:
     routed = _routed(spark, tables, enrich_job.EnrichOptions())
     return enrich_job.route_counts(routed)
