@@ -19,8 +19,10 @@ is a failure (KO) and stores no verdict.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -108,50 +110,64 @@ class HttpService:
     """POST each domain's request body to an HTTP endpoint from the executors.
 
     ``transport(url, body, timeout) -> (status, body)`` performs one call; it may
-    raise, which is recorded as a failed call. ``max_rate`` (calls per second for
-    the whole job) is split evenly over ``parallelism`` tasks.
+    raise. Then the call is tried again, up to ``attempts`` times with growing pauses, and
+    recorded as failed after the last. Each task has up to ``in_flight`` calls open at once.
+    ``max_rate`` (calls per second for the whole job, repeated ones included) is split evenly
+    over ``parallelism`` tasks.
     """
 
     def __init__(self, url: str, parallelism: int = 8, timeout: float = 10.0,
                  max_rate: float | None = None,
-                 transport: Callable[[str, str, float], tuple[int, str]] | None = None):
+                 transport: Callable[[str, str, float], tuple[int, str]] | None = None,
+                 in_flight: int = 8, attempts: int = 3):
         self.url = url
         self.parallelism = parallelism
         self.timeout = timeout
         self.max_rate = max_rate
         self.transport = transport or _urllib_post
+        self.in_flight = in_flight
+        self.attempts = attempts
 
     def resolve(self, domains: DataFrame) -> DataFrame:
         """Add status, body, error and raised to distinct rows with ``domain`` and
         ``request`` columns."""
         url, timeout, transport = self.url, self.timeout, self.transport
-        per_task = (self.max_rate / self.parallelism) if self.max_rate else None
+        in_flight, attempts = self.in_flight, self.attempts
+        spacing = self.parallelism / self.max_rate if self.max_rate else 0.0
 
         def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            last = 0.0
-            for pdf in batches:
-                status, body, error = [], [], []
-                for req in pdf["request"]:
-                    if per_task:
-                        wait = last + 1.0 / per_task - time.monotonic()
-                        if wait > 0:
-                            time.sleep(wait)
-                        last = time.monotonic()
+            lock, free_at = threading.Lock(), 0.0
+
+            def wait_for_turn() -> None:
+                nonlocal free_at
+                with lock:
+                    now = time.monotonic()
+                    turn = max(now, free_at)
+                    free_at = turn + spacing
+                time.sleep(turn - now)
+
+            def call(request: str) -> tuple[int | None, str | None, str | None]:
+                error = None
+                for attempt in range(attempts):
+                    if attempt:
+                        time.sleep(0.1 * 2 ** attempt)
+                    wait_for_turn()
                     try:
-                        s, b = transport(url, req, timeout)
-                        status.append(int(s))
-                        body.append(b)
-                        error.append(None)
+                        status, body = transport(url, request, timeout)
+                        return int(status), body, None
                     except Exception as exc:  # the call raised: recorded, not fatal
-                        status.append(None)
-                        body.append(None)
-                        error.append(f"{type(exc).__name__}: {exc}")
-                out = pdf.copy()
-                out["status"] = pd.array(status, dtype="Int32")
-                out["body"] = body
-                out["error"] = error
-                out["raised"] = [e is not None for e in error]
-                yield out
+                        error = f"{type(exc).__name__}: {exc}"
+                return None, None, error
+
+            with ThreadPoolExecutor(in_flight) as pool:
+                for pdf in batches:
+                    replies = list(pool.map(call, pdf["request"]))
+                    out = pdf.copy()
+                    out["status"] = pd.array([r[0] for r in replies], dtype="Int32")
+                    out["body"] = [r[1] for r in replies]
+                    out["error"] = [r[2] for r in replies]
+                    out["raised"] = [r[2] is not None for r in replies]
+                    yield out
 
         schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                             for f in domains.schema.fields)

@@ -1,10 +1,12 @@
 """The enrichment job: laws between its outputs, written batches, reruns and streams."""
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from enrichflow.operators import service as svc
 from enrichflow.plans import catalog, enrich_job
+from enrichflow.sources import sinks
 from enrichflow.sources.topics import read_table, read_topic
 from enrichflow.streaming import jobs
 
@@ -112,6 +114,26 @@ def test_http_service_with_injected_transport(spark):
                    "bad.example": ("KO", None)}
 
 
+def test_http_calls_are_repeated_within_the_rate(spark, workdir):
+    # A made-up transport that notes each call in a file and fails every domain's first one.
+    def transport(url, body, timeout):
+        path = os.path.join(workdir, body)
+        first = not os.path.exists(path)
+        with open(path, "a") as calls:
+            calls.write(f"{time.time()}\n")
+        if first:
+            raise OSError("connection reset")
+        return 200, "{}"
+    domains = spark.createDataFrame([(f"d{k}", f"d{k}") for k in range(10)], "domain string, request string")
+    service = svc.HttpService("http://service.invalid/lookup", parallelism=1, max_rate=20, transport=transport)
+    found = sinks.materialize(spark, service.resolve(domains), "replies").collect()
+    assert sorted((r.domain, r.status, r.raised) for r in found) == [(f"d{k}", 200, False) for k in range(10)]
+    calls = [[float(t) for t in open(os.path.join(workdir, f"d{k}"))] for k in range(10)]
+    assert all(len(c) == 2 for c in calls)
+    times = sorted(t for c in calls for t in c)
+    assert times[-1] - times[0] >= 0.9 * 19 / 20
+
+
 def test_ingest_stream_over_split_input_equals_batch(spark, odd, workdir):
     src = os.path.join(workdir, "topic")
     env = read_topic(spark, os.path.join(odd, "activity_log.parquet"))
