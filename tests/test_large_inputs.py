@@ -14,3 +14,30 @@ def test_each_part_of_a_key_is_hashed_once(spark):
     expression = str(spark.range(1).select(log_append.key_hash(F.col("id").cast("string")))._jdf.queryExecution().analyzed())
     # One for whole words and one for the rest.
     assert expression.split(" AS ")[0].count("conv(") == 2
+
+
+@pytest.fixture()
+def tables(spark, workdir):
+    """Made-up visits in six small files, the last one a copy of the first, with a service that knows a.example only."""
+    visit = lambda i: (f"k{i}", f'{{"ACTIVITYID":"v{i}","DOMAIN":"{"ab"[i % 2]}.example","DATE":"2026-03-04T09:30:0{i}Z"}}', 0, i, None)
+    for i in (0, 1, 2, 3, 4, 0):
+        rows = spark.createDataFrame([visit(i)], ENVELOPE).withColumn("timestamp", F.lit("2026-03-04T10:00:00Z").cast("timestamp"))
+        rows.coalesce(1).write.mode("append").parquet(f"{workdir}/activity_log.parquet")
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{workdir}/verdict_log.parquet")
+    (spark.createDataFrame([("a.example", 200, "no", None), ("b.example", 500, "busy", None)], "domain string, status int, body string, error string")
+     .write.parquet(f"{workdir}/lookup_replies.parquet"))
+    spark.createDataFrame([(1, "%DOMAIN%")], "template_id long, body string").write.parquet(f"{workdir}/request_templates.parquet")
+    return workdir
+
+
+def test_small_files_share_a_micro_batch(spark, tables):
+    rows = jobs.enrich_activity_stream(spark, tables).collect()
+    assert sorted(r.offset for r in rows) == [0, 1, 2, 3, 4] and {r.batch for r in rows} == {0}
+
+
+def test_batches_are_cut_by_bytes(spark, tables, workdir):
+    for limit, sizes in ((1, [1] * 6), (1 << 20, [6])):
+        found = []
+        stream = jobs.read_topic_stream(spark, f"{tables}/activity_log.parquet", max_bytes_per_trigger=limit)
+        jobs.run_stream(stream, lambda batch, _: found.append(batch.count()), f"{workdir}/checkpoint-{limit}", f"cut-{limit}")
+        assert found == sizes
