@@ -41,3 +41,11 @@ def test_batches_are_cut_by_bytes(spark, tables, workdir):
         stream = jobs.read_topic_stream(spark, f"{tables}/activity_log.parquet", max_bytes_per_trigger=limit)
         jobs.run_stream(stream, lambda batch, _: found.append(batch.count()), f"{workdir}/checkpoint-{limit}", f"cut-{limit}")
         assert found == sizes
+
+
+def test_micro_batches_broadcast_small_tables_only(spark, tables, workdir):
+    setting, found = "spark.sql.autoBroadcastJoinThreshold", []
+    before = spark.conf.get(setting)
+    stream = jobs.read_topic_stream(spark, f"{tables}/activity_log.parquet")
+    jobs.run_stream(stream, lambda batch, _: found.append(batch.sparkSession.conf.get(setting)), f"{workdir}/checkpoint", "settings")
+    assert found == [jobs.BROADCAST_IN_BATCH] and spark.conf.get(setting) == before
