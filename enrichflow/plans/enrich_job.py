@@ -13,9 +13,10 @@ Plan of one batch (a backfill, or one micro-batch of a stream):
    every usable activity joins it once on the exact domain.
 5. Each record gets exactly one route: quarantine, dlq, enriched or retry.
 
-Only step 4 shuffles the activity rows by domain. Its table is written first, so that Spark
-can split a domain with many rows over several tasks; quarantined and dead-letter rows are
-spread by offset. Every output is written to its own
+The decoded activities are written once. Steps 1 to 5 then shuffle only the columns that decide a
+record's route, and whole records move once, when they meet their routes. The table of step 4 is
+written first, so that Spark can split a domain with many rows over several tasks; quarantined and
+dead-letter rows are spread by offset. Every output is written to its own
 ``batch=<id>`` folder with overwrite, so rerunning a batch replaces its output.
 """
 
@@ -96,6 +97,19 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
     Adds: route, out_key, hit (null unless usable), suspect and lookup_complete
     (null unless enriched).
     """
+    return with_output_key(decide_routes(records, live, lookups, options))
+
+
+def with_output_key(routed: DataFrame) -> DataFrame:
+    """Add ``out_key``: the original key of a dead letter, the activity id of enriched and retry records."""
+    r = F.col("route")
+    return routed.withColumn("out_key", F.when(r == F.lit(ROUTE_DLQ), F.col("key"))
+                             .when(r != F.lit(ROUTE_QUARANTINE), F.col("activity_id")))
+
+
+def decide_routes(records: DataFrame, live: DataFrame, lookups: DataFrame,
+                  options: EnrichOptions) -> DataFrame:
+    """:func:`route_records` without the output key. Of the records it needs offset, domain and reason."""
     table = (live.select(F.col("key").alias("_jk"), F.lit(True).alias("_hit"),
                          F.col("suspect").alias("_vs"), F.lit(None).cast("string").alias("_oc"))
              .unionByName(lookups.select(F.col("domain").alias("_jk"),
@@ -124,11 +138,8 @@ def route_records(records: DataFrame, live: DataFrame, lookups: DataFrame,
              .when(hit | ok, F.lit(ROUTE_ENRICHED))
              .otherwise(F.lit(ROUTE_RETRY)))
     routed = joined.withColumn("route", route)
-    r = F.col("route")
-    enriched = r == F.lit(ROUTE_ENRICHED)
+    enriched = F.col("route") == F.lit(ROUTE_ENRICHED)
     return routed.withColumns({
-        "out_key": F.when(r == F.lit(ROUTE_DLQ), F.col("key"))
-                    .when(r != F.lit(ROUTE_QUARANTINE), F.col("activity_id")),
         "hit": F.when(F.col("_use"), hit),
         "suspect": F.when(enriched & hit, F.coalesce(F.col("_vs"), F.lit(False)))
                     .when(enriched, F.coalesce(miss_suspect, F.lit(False))),
@@ -229,7 +240,7 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
 
     ``activities`` is the activity envelope of this batch. Written, each in
     ``<output>/batch=<batch_id>``: ``_stage`` (decoded records, so the JSON is
-    parsed once), ``lookups`` (service results, the only place the service is
+    parsed once), ``_distinct`` (what decides the route of each distinct one), ``lookups`` (service results, the only place the service is
     called), ``records`` (all outputs, one folder per route), ``verdict_writeback``
     (new verdict-log records), ``counts`` and ``_partition_time`` (state carried
     to the next micro-batch), and in ``_verdicts`` and ``_log_reached`` the newest verdict record
@@ -238,7 +249,9 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
     got in an earlier batch, for records that come back.
     """
     paths: dict[str, str] = {}
-    stage = acts.decode_stage(activities, keep_raw=True)
+    paths["stage"] = sinks.write_batch(acts.numbered_rows(activities), out_root, "_stage", batch_id)
+    rows = spark.read.parquet(paths["stage"])
+    stage = acts.first_copies(rows.select("_row", "partition", "offset", "domain", "corrupt", "no_value", "date_state", "event_time"))
     if known_times is not None:
         known = known_times.select("partition", "offset", F.col("event_time").alias("_known"))
         undated = (F.col("date_state") == F.lit(timefmt.DATE_MISSING)) & F.col("_known").isNotNull()
@@ -246,8 +259,7 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
                  .withColumn("event_time", F.when(undated, F.col("_known")).otherwise(F.col("event_time")))
                  .withColumn("date_state", F.when(undated, F.lit(timefmt.DATE_VALID)).otherwise(F.col("date_state")))
                  .drop("_known"))
-    paths["stage"] = sinks.write_batch(stage, out_root, "_stage", batch_id)
-    records = acts.apply_partition_time(spark.read.parquet(paths["stage"]), carried)
+    records = acts.apply_partition_time(spark.read.parquet(sinks.write_batch(stage, out_root, "_distinct", batch_id)), carried)
 
     tail = log_tail(spark, verdict_log, out_root, batch_id)
     tail = spark.read.parquet(sinks.write_batch(tail, out_root, "_log_tail", batch_id))
@@ -259,11 +271,12 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
     paths["lookups"] = sinks.write_batch(lookups, out_root, "lookups", batch_id)
     lookups = spark.read.parquet(paths["lookups"])
 
-    routed = sink_records(route_records(records, live, lookups, options))
-    path = sinks.batch_path(out_root, "records", batch_id)
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
-    paths["records"] = path
-    written = spark.read.parquet(path)
+    routes = (decide_routes(records.select("_row", "offset", "domain", "reason", "event_time"), live, lookups, options)
+              .select("_row", "reason", "event_time", "route", "hit", "suspect", "lookup_complete"))
+    routed = sink_records(with_output_key(rows.drop("event_time").join(routes, "_row")))
+    paths["records"] = sinks.batch_path(out_root, "records", batch_id)
+    routed.write.mode("overwrite").partitionBy("route").parquet(paths["records"])
+    written = spark.read.schema(routed.schema).parquet(paths["records"])  # no file where all were copies
 
     # How far the log was read, and the last offset taken in each partition, write-backs included.
     ends = tail.select("partition", F.col("offset").alias("max_offset"), F.col("offset").alias("last_offset"))

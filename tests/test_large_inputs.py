@@ -49,3 +49,27 @@ def test_micro_batches_broadcast_small_tables_only(spark, tables, workdir):
     stream = jobs.read_topic_stream(spark, f"{tables}/activity_log.parquet")
     jobs.run_stream(stream, lambda batch, _: found.append(batch.sparkSession.conf.get(setting)), f"{workdir}/checkpoint", "settings")
     assert found == [jobs.BROADCAST_IN_BATCH] and spark.conf.get(setting) == before
+
+
+def run(spark, tables, out, options=enrich_job.EnrichOptions()):
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    return enrich_job.run_batch(spark, read("activity_log"), f"{tables}/verdict_log.parquet", svc.ReplyTableService(read("lookup_replies")),
+                                read("request_templates"), out, 0, options)
+
+
+def flags(spark, paths):
+    return sorted((r.offset, r.route, r.suspect, r.lookup_complete) for r in spark.read.parquet(paths["records"]).collect())
+
+
+def test_routes_are_decided_without_the_whole_records(spark, tables, workdir):
+    paths = run(spark, tables, f"{workdir}/out")
+    deciding = spark.read.parquet(f"{workdir}/out/_distinct/batch=0")
+    assert deciding.count() == 5 and not {"message", "key", "activity_id", "value"} & set(deciding.columns)
+    assert {(r.offset, r.key) for r in spark.read.parquet(paths["records"]).collect()} == {(i, f"v{i}") for i in range(5)}
+
+
+def test_a_batch_of_nothing_new_gives_no_records(spark, tables, workdir):
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    paths = enrich_job.run_batch(spark, read("activity_log").limit(0), f"{tables}/verdict_log.parquet", svc.ReplyTableService(read("lookup_replies")),
+                                 read("request_templates"), f"{workdir}/out", 0)
+    assert spark.read.parquet(paths["counts"]).first().input == 0
