@@ -231,6 +231,12 @@ def newest_records(spark: SparkSession, tail: DataFrame, out_root: str, before_b
             .select("key", "r.*"))
 
 
+def _write_packed(df: DataFrame, path: str, *folders: str) -> str:
+    """Write whole activities, which are mostly text, under the denser compression."""
+    df.write.mode("overwrite").option("compression", "zstd").partitionBy(*folders).parquet(path)
+    return path
+
+
 def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLog, service,
               templates: DataFrame, out_root: str, batch_id: int,
               options: EnrichOptions = EnrichOptions(),
@@ -249,7 +255,7 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
     got in an earlier batch, for records that come back.
     """
     paths: dict[str, str] = {}
-    paths["stage"] = sinks.write_batch(acts.numbered_rows(activities), out_root, "_stage", batch_id)
+    paths["stage"] = _write_packed(acts.numbered_rows(activities), sinks.batch_path(out_root, "_stage", batch_id))
     rows = spark.read.parquet(paths["stage"])
     stage = acts.first_copies(rows.select("_row", "partition", "offset", "domain", "corrupt", "no_value", "date_state", "event_time"))
     if known_times is not None:
@@ -274,8 +280,7 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
     routes = (decide_routes(records.select("_row", "offset", "domain", "reason", "event_time"), live, lookups, options)
               .select("_row", "reason", "event_time", "route", "hit", "suspect", "lookup_complete"))
     routed = sink_records(with_output_key(rows.drop("event_time").join(routes, "_row")))
-    paths["records"] = sinks.batch_path(out_root, "records", batch_id)
-    routed.write.mode("overwrite").partitionBy("route").parquet(paths["records"])
+    paths["records"] = _write_packed(routed, sinks.batch_path(out_root, "records", batch_id), "route")
     written = spark.read.schema(routed.schema).parquet(paths["records"])  # no file where all were copies
 
     # How far the log was read, and the last offset taken in each partition, write-backs included.

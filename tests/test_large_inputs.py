@@ -73,3 +73,10 @@ def test_a_batch_of_nothing_new_gives_no_records(spark, tables, workdir):
     paths = enrich_job.run_batch(spark, read("activity_log").limit(0), f"{tables}/verdict_log.parquet", svc.ReplyTableService(read("lookup_replies")),
                                  read("request_templates"), f"{workdir}/out", 0)
     assert spark.read.parquet(paths["counts"]).first().input == 0
+
+
+def test_whole_records_are_written_densely(spark, tables, workdir):
+    paths = run(spark, tables, f"{workdir}/out")
+    for name in ("stage", "records"):
+        files = spark.read.parquet(paths[name]).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
