@@ -80,3 +80,9 @@ def test_whole_records_are_written_densely(spark, tables, workdir):
     for name in ("stage", "records"):
         files = spark.read.parquet(paths[name]).inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_copies_give_one_incomplete_record_each(spark, tables, workdir):
+    paths = run(spark, tables, f"{workdir}/out", enrich_job.EnrichOptions(on_miss="placeholder"))
+    assert spark.read.parquet(paths["stage"]).count() == 6  # the copy is dropped later, among few columns
+    assert flags(spark, paths) == [(i, "enriched", False, False) for i in range(5)]
