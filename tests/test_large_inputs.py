@@ -86,3 +86,9 @@ def test_copies_give_one_incomplete_record_each(spark, tables, workdir):
     paths = run(spark, tables, f"{workdir}/out", enrich_job.EnrichOptions(on_miss="placeholder"))
     assert spark.read.parquet(paths["stage"]).count() == 6  # the copy is dropped later, among few columns
     assert flags(spark, paths) == [(i, "enriched", False, False) for i in range(5)]
+
+
+def test_copies_give_one_resolved_record_each(spark, tables, workdir):
+    paths = run(spark, tables, f"{workdir}/out")
+    assert spark.read.parquet(paths["stage"]).count() == 6
+    assert flags(spark, paths) == [(i, "enriched", True, True) for i in range(5)]
