@@ -92,3 +92,9 @@ def test_copies_give_one_resolved_record_each(spark, tables, workdir):
     paths = run(spark, tables, f"{workdir}/out")
     assert spark.read.parquet(paths["stage"]).count() == 6
     assert flags(spark, paths) == [(i, "enriched", True, True) for i in range(5)]
+
+
+def test_copies_give_one_retry_each(spark, tables, workdir):
+    paths = run(spark, tables, f"{workdir}/out", enrich_job.EnrichOptions(http_errors="retry"))
+    assert spark.read.parquet(paths["stage"]).count() == 6
+    assert flags(spark, paths) == [(i, "retry", None, None) if i % 2 else (i, "enriched", True, True) for i in range(5)]
