@@ -39,6 +39,8 @@ from enrichflow.sources.sinks import materialize
 LARGEST_LIGHT = 40
 #: Sets compared with each other in one task at most, on average half as many.
 BLOCK = 512
+#: Rows that say who meets whom are broadcast up to this number, about 70 MB.
+BROADCAST_MEETINGS = 1_000_000
 #: One in so many shingles is looked up in the sketch; a fifth of a set is enough to rule it out.
 SKETCHED = 3
 _FREQUENCY_BITS = 16
@@ -185,14 +187,22 @@ def _deal(members: DataFrame) -> DataFrame:
 
 def _classes(packed: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
     """(leader, block, id, class): the smallest id that each document reaches by links inside its cell."""
-    # Who meets whom is written before the texts join it: Spark then knows its size, and where it is
-    # small the texts need not be shuffled to find their cells.
     cells = materialize(packed.sparkSession, cells, "meetings")
-    found = cells.join(packed, "id").groupBy("leader", "block").applyInPandas(
+    found = _with_texts(cells, packed).groupBy("leader", "block").applyInPandas(
         lambda g: _linked(g, size, percent), "leader long, block long, id long, class long")
     return materialize(packed.sparkSession, found, "classes")
 
 
+def _with_texts(cells: DataFrame, packed: DataFrame) -> DataFrame:
+    """Add the packed texts to written rows (leader, block, id).
+
+    A row here is a hundredth of a text or less. Broadcast, it spares the texts one of two shuffles: they
+    find their cells where they are read. Spark's own limit is on bytes and often far lower.
+    """
+    few = cells.count() <= BROADCAST_MEETINGS
+    return packed.join(F.broadcast(cells) if few else cells, "id")
+
+
 def _compare(packed: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the same documents as all links within the groups do."""
     links_of = lambda found: found.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))

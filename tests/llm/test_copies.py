@@ -33,6 +33,23 @@ def test_classes_equal_all_pairs(docs, texts, monkeypatch, block):
     assert found == expected_classes(texts)
 
 
+@pytest.mark.parametrize("most, shuffles", [(2, 0), (1, 2)])
+def test_texts_find_their_cells_without_a_shuffle(spark, monkeypatch, most, shuffles):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_MEETINGS", most)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        cells = spark.createDataFrame([(1, 0, 1), (1, 0, 2)], "leader long, block long, id long")
+        packed = spark.createDataFrame([(i, bytes([i])) for i in (1, 2, 3)], "id long, packed binary")
+        found = jaccard_join._with_texts(cells, packed)
+        assert sorted((r.leader, r.block, r.id, bytes(r.packed)) for r in found.collect()) == [(1, 0, 1, b"\x01"), (1, 0, 2, b"\x02")]
+        plan = found._jdf.queryExecution().executedPlan().initialPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_no_documents_no_classes(no_docs):
     assert link_similar(no_docs).collect() == []
     assert remove_repeated_passages(no_docs).collect() == []
