@@ -98,3 +98,11 @@ def test_copies_give_one_retry_each(spark, tables, workdir):
     paths = run(spark, tables, f"{workdir}/out", enrich_job.EnrichOptions(http_errors="retry"))
     assert spark.read.parquet(paths["stage"]).count() == 6
     assert flags(spark, paths) == [(i, "retry", None, None) if i % 2 else (i, "enriched", True, True) for i in range(5)]
+
+
+def test_only_possible_dead_letters_keep_their_key(spark, tables, workdir):
+    blank = [("k9", '{"ACTIVITYID":"v9","DOMAIN":" ","DATE":"2026-03-04T09:30:09Z"}', 0, 9, None)]  # made up, like the visits
+    spark.createDataFrame(blank, ENVELOPE).write.mode("append").parquet(f"{tables}/activity_log.parquet")
+    paths = run(spark, tables, f"{workdir}/out")
+    assert {r.key for r in spark.read.parquet(paths["stage"]).collect()} == {None, "k9"}
+    assert {r.offset: r.key for r in spark.read.parquet(paths["records"]).collect()} == {9: "k9"} | {i: f"v{i}" for i in range(5)}
