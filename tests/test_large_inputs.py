@@ -106,3 +106,12 @@ def test_only_possible_dead_letters_keep_their_key(spark, tables, workdir):
     paths = run(spark, tables, f"{workdir}/out")
     assert {r.key for r in spark.read.parquet(paths["stage"]).collect()} == {None, "k9"}
     assert {r.offset: r.key for r in spark.read.parquet(paths["records"]).collect()} == {9: "k9"} | {i: f"v{i}" for i in range(5)}
+
+
+def test_only_undated_records_carry_a_running_maximum(spark, tables, workdir):
+    undated = [("k5", '{"ACTIVITYID":"v5","DOMAIN":"a.example"}', 0, 5, None)]  # made up, like the visits
+    spark.createDataFrame(undated, ENVELOPE).write.mode("append").parquet(f"{tables}/activity_log.parquet")
+    paths = run(spark, tables, f"{workdir}/out")
+    carried = {r.offset for r in spark.read.parquet(f"{workdir}/out/_distinct/batch=0").where("_run_max is not null").collect()}
+    times = {r.offset: r.event_time for r in spark.read.parquet(paths["records"]).collect()}
+    assert carried == {5} and times[5] == times[4]
