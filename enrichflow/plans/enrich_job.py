@@ -232,7 +232,7 @@ def newest_records(spark: SparkSession, tail: DataFrame, out_root: str, before_b
 
 
 def _write_packed(df: DataFrame, path: str, *folders: str) -> str:
-    """Write whole activities, which are mostly text, under the denser compression."""
+    """Write a table with a row per activity under the denser compression."""
     df.write.mode("overwrite").option("compression", "zstd").partitionBy(*folders).parquet(path)
     return path
 
@@ -265,7 +265,8 @@ def run_batch(spark: SparkSession, activities: DataFrame, verdict_log: VerdictLo
                  .withColumn("event_time", F.when(undated, F.col("_known")).otherwise(F.col("event_time")))
                  .withColumn("date_state", F.when(undated, F.lit(timefmt.DATE_VALID)).otherwise(F.col("date_state")))
                  .drop("_known"))
-    records = acts.apply_partition_time(spark.read.parquet(sinks.write_batch(stage, out_root, "_distinct", batch_id)), carried)
+    distinct = _write_packed(stage, sinks.batch_path(out_root, "_distinct", batch_id))
+    records = acts.apply_partition_time(spark.read.parquet(distinct), carried)
 
     tail = log_tail(spark, verdict_log, out_root, batch_id)
     tail = spark.read.parquet(sinks.write_batch(tail, out_root, "_log_tail", batch_id))

@@ -115,3 +115,9 @@ def test_only_undated_records_carry_a_running_maximum(spark, tables, workdir):
     carried = {r.offset for r in spark.read.parquet(f"{workdir}/out/_distinct/batch=0").where("_run_max is not null").collect()}
     times = {r.offset: r.event_time for r in spark.read.parquet(paths["records"]).collect()}
     assert carried == {5} and times[5] == times[4]
+
+
+def test_repeating_columns_are_written_densely(spark, tables, workdir):
+    run(spark, tables, f"{workdir}/out")
+    files = spark.read.parquet(f"{workdir}/out/_distinct/batch=0").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
