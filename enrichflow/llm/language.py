@@ -2,7 +2,8 @@
 
 Both steps use linear support vector machines over hashed runs of three bytes. One machine per
 family decides against the rest; within a family, one machine per pair of languages votes, since
-close relatives differ in features that matter little between families.
+close relatives differ in features that matter little between families. Each machine is trained in a
+task of its own, from a broadcast sample; only its weights return.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.llm.words import LOWER, slices, text_bytes
@@ -30,6 +31,7 @@ FAMILIES = {
 SAMPLE = 1000
 UNKNOWN = "und"
 _BITS = 12
+_ENTRY = np.dtype([("place", ">u2"), ("value", "<f2")])
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -51,12 +53,34 @@ def features(texts: pa.Array) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def pack_row(row: np.ndarray) -> bytes:
+    """The features that are not zero, in half precision: most of a text's are.
+
+    Places count down, so that packed rows sort like the whole ones.
+    """
+    half = row.astype(np.float16)
+    places = np.flatnonzero(half)
+    out = np.empty(len(places), _ENTRY)
+    out["place"], out["value"] = 0xFFFF - places, half[places]
+    return out.tobytes()
+
+
+def unpack_rows(rows: list[bytes]) -> np.ndarray:
+    """Whole rows of features, and a last column of ones for the bias."""
+    out = np.zeros((len(rows), (1 << _BITS) + 1), np.float32)
+    out[:, -1] = 1
+    for k, row in enumerate(rows):
+        entries = np.frombuffer(row, _ENTRY)
+        out[k, 0xFFFF - entries["place"].astype(np.int64)] = entries["value"]
+    return out
+
+
 def train_machine(x: np.ndarray, y: np.ndarray, steps: int = 300, cost: float = 50.0) -> np.ndarray:
     """Weights and bias of a linear support vector machine with squared hinge loss; y is -1 or 1.
 
-    Both classes weigh the same. Accelerated gradient descent from zero: no chance is involved.
+    The last column of x is 1. Both classes weigh the same. Accelerated gradient descent from zero:
+    no chance is involved.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
     y = y.astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
@@ -71,14 +95,15 @@ def train_machine(x: np.ndarray, y: np.ndarray, steps: int = 300, cost: float =
 class LanguageModel:
     """Machines for families, and for each pair of languages within a family."""
 
-    def __init__(self, x: np.ndarray, langs: np.ndarray):
+    def __init__(self, spark: SparkSession, rows: list[bytes], langs: np.ndarray):
         listed = {lang: family for family, members in FAMILIES.items() for lang in members}
-        own = np.array([listed.get(lang, lang) for lang in langs])
-        self.families = sorted(set(own))
-        self.family = np.array([train_machine(x, np.where(own == f, 1, -1)) for f in self.families])
-        self.members = {f: sorted(set(langs[own == f])) for f in self.families}
-        self.pairs = {(a, b): train_machine(x[(langs == a) | (langs == b)], np.where(langs[(langs == a) | (langs == b)] == a, 1, -1))
-                      for members in self.members.values() for a, b in combinations(members, 2)}
+        every = sorted(set(langs))
+        self.families = sorted({listed.get(lang, lang) for lang in every})
+        self.members = {f: [lang for lang in every if listed.get(lang, lang) == f] for f in self.families}
+        pairs = [pair for members in self.members.values() for pair in combinations(members, 2)]
+        weights = _train_machines(spark, rows, langs, [(self.members[f], every) for f in self.families] + [([a], [a, b]) for a, b in pairs])
+        self.family = np.array(weights[:len(self.families)])
+        self.pairs = dict(zip(pairs, weights[len(self.families):], strict=True))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A language and a score from 0 to 1 for each row: the family's share times the language's."""
@@ -99,6 +124,27 @@ class LanguageModel:
         return lang, score
 
 
+def _train_machines(spark: SparkSession, rows: list[bytes], langs: np.ndarray, machines: list[tuple[list[str], list[str]]]) -> list[np.ndarray]:
+    """Weights of machines (own, all), each of which tells its own languages among all those that it knows.
+
+    Whole rows take several times the space of packed ones, so only tasks unpack them.
+    """
+    shared = spark.sparkContext.broadcast((rows, langs))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, langs = shared.value
+        for batch in batches:
+            for k in batch.column("id").to_pylist():
+                own, known = machines[k]
+                mine = np.flatnonzero(np.isin(langs, known))
+                weights = train_machine(unpack_rows([rows[i] for i in mine]), np.where(np.isin(langs[mine], own), 1, -1))
+                yield pa.RecordBatch.from_pydict({"id": [k], "weights": [weights.tobytes()]})
+
+    found = spark.range(0, len(machines), 1, len(machines)).mapInArrow(fit, "id long, weights binary").collect()
+    shared.destroy()
+    return [np.frombuffer(r.weights, np.float32) for r in sorted(found, key=lambda r: r.id)]
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel | None:
     """Fit on at most about ``sample`` texts of each language; None if there are none.
 
@@ -117,11 +163,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
         for batch in batches:
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
-                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([x.astype(np.float16).tobytes() for x in features(part.column("text"))])],
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([pack_row(x) for x in features(part.column("text"))], pa.binary())],
                                                  names=["lang", "x"])
 
     found = drawn.mapInArrow(describe, "lang string, x binary").toPandas().sort_values(["lang", "x"])
-    return LanguageModel(np.stack([np.frombuffer(x, np.float16) for x in found["x"]]).astype(np.float32), found["lang"].to_numpy(object).astype(str))
+    return LanguageModel(labelled.sparkSession, found["x"].to_list(), found["lang"].to_numpy(object).astype(str))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

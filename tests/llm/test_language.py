@@ -1,10 +1,12 @@
 """Language identification: held-out accuracy, and texts without a language."""
 import os
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from enrichflow.llm.jobs import identify_languages
-from enrichflow.llm.language import identify, train
+from enrichflow.llm.language import identify, pack_row, train, unpack_rows
 
 
 def test_held_out_accuracy(spark):
@@ -34,3 +36,25 @@ def test_a_text_with_many_copies_leaves_the_others_in_the_sample(spark):
     model = train(docs.union(copies), sample=30)
     found = identify(docs.withColumn("doc_id", F.concat("lang", F.lit(" "), "text")), model).collect()
     assert len(found) == 72 and all(r.doc_id.startswith(r.lang_pred) for r in found)
+
+
+def test_training_keeps_whole_rows_of_features_out_of_the_calling_process(spark):
+    # Made-up texts in two made-up languages.
+    docs = spark.range(1600).selectExpr("concat(if(id % 2 = 0, 'bada ', 'zuxu '), md5(string(id))) AS text", "if(id % 2 = 0, 'aa', 'zz') AS lang")
+    tracemalloc.start()
+    try:
+        model = train(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.families == ["aa", "zz"]
+    assert peak < 1600 * 4096 * 2  # one whole row for each text, in half precision
+
+
+def test_packed_rows_keep_values_and_order():
+    rows = np.zeros((5, 4096), np.float32)
+    rows[1, 4095], rows[2, 7], rows[3, 7], rows[4, [7, 9]] = 1, 0.25, 0.5, 0.5
+    packed = [pack_row(x) for x in rows]
+    assert (unpack_rows(packed) == np.hstack([rows, np.ones((5, 1))])).all()
+    whole = [x.astype(np.float16).tobytes() for x in rows]
+    assert sorted(range(5), key=packed.__getitem__) == sorted(range(5), key=whole.__getitem__)
